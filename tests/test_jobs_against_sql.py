@@ -25,11 +25,32 @@ def job_for(name):
     return JOBS.get(name) or getattr(jobs, name)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", BATCH_NAMES)
-def test_job_matches_sql(spark, duck_tables, name):
-    scale = "sf0.01"
+def test_job_matches_sql(spark, duck_tables, name, scale):
     con = duck_tables(scale)
     expected = con.execute(oracle_queries()[name]).fetchall()
     df = job_for(name)(spark, data_dir(scale))
     actual = df.collect()
     assert diff_rows(actual, expected, ordered=name in ORDERED_RESULTS) == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_coverage_is_within_five_percent(spark, duck_tables, scale):
+    from regimekit.operators.gold import EXACT_INDICATOR_COVERAGE_SQL
+
+    exact = dict(duck_tables(scale).execute(EXACT_INDICATOR_COVERAGE_SQL).fetchall())
+    approx = {
+        r.month: r.approx_series_count
+        for r in jobs.approx_indicator_coverage(spark, data_dir(scale)).collect()
+    }
+    assert set(approx) == set(exact)
+    for m, n in exact.items():
+        assert abs(approx[m] - n) <= 0.05 * n
+
+
+def test_config_loads_fail_on_overlong_ids(spark):
+    with pytest.raises(jobs.ConfigViolation):
+        jobs.load_indicator_config(spark, data_dir("sf0.01"))
+    with pytest.raises(jobs.ConfigViolation):
+        jobs.load_ticker_config(spark, data_dir("sf0.01"))
