@@ -8,12 +8,14 @@ digits, optional fraction, optional exponent), or unparseable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-SURROUNDING_WHITESPACE = r"^\s+|\s+$"
+# Whitespace stripped around values: space, tab, newline, vertical tab,
+# form feed and carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -23,32 +25,68 @@ def parse_iso_date(text: Column) -> Column:
     )
 
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, SURROUNDING_WHITESPACE, "")
+def trim_whitespace(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
-def value_is_missing(text: Column) -> Column:
-    trimmed = _trimmed(text)
-    return text.isNull() | (trimmed == "") | (F.lower(trimmed) == "nan")
+def trimmed_is_missing(trimmed: Column) -> Column:
+    """Missing: NULL, empty or any-case NaN, judged on the trimmed text."""
+    return trimmed.isNull() | (trimmed == "") | (F.lower(trimmed) == "nan")
 
 
-def value_is_number(text: Column) -> Column:
-    return F.coalesce(_trimmed(text).rlike(DECIMAL_PATTERN), F.lit(False))
+def trimmed_is_number(trimmed: Column) -> Column:
+    return F.coalesce(trimmed.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
 def parse_decimal_text(text: Column) -> Column:
     """The number ``text`` holds, or NULL when it is missing or unparseable."""
-    return F.when(value_is_number(text), _trimmed(text).cast("double"))
+    trimmed = trim_whitespace(text)
+    return F.when(trimmed_is_number(trimmed), trimmed.cast("double"))
 
 
-def landed_status(date_text: Column, value_text: Column) -> Column:
-    """``bad_date``, ``bad_value``, ``missing`` or ``ok`` for one landed row."""
+def status_of(date_ok: Column, missing: Column, number: Column) -> Column:
+    """``bad_date``, ``bad_value``, ``missing`` or ``ok`` from the row's tests."""
     return (
-        F.when(parse_iso_date(date_text).isNull(), F.lit("bad_date"))
-        .when(
-            ~value_is_missing(value_text) & ~value_is_number(value_text),
-            F.lit("bad_value"),
-        )
-        .when(value_is_missing(value_text), F.lit("missing"))
+        F.when(~date_ok, F.lit("bad_date"))
+        .when(~missing & ~number, F.lit("bad_value"))
+        .when(missing, F.lit("missing"))
         .otherwise(F.lit("ok"))
     )
+
+
+def landed_status(date_text: Column, value_text: Column) -> Column:
+    """The status of one landed row, as a single expression."""
+    trimmed = trim_whitespace(value_text)
+    return status_of(
+        parse_iso_date(date_text).isNotNull(),
+        trimmed_is_missing(trimmed),
+        trimmed_is_number(trimmed),
+    )
+
+
+def type_landed(landed: DataFrame) -> DataFrame:
+    """Landed rows with their text kept and typed date, value and status added.
+
+    Built as stacked projections so the trimmed text and the pattern tests
+    are computed once per row rather than once per use.
+    """
+    staged = landed.select(
+        "series_id",
+        F.col("observation_date").alias("date_text"),
+        F.col("value").alias("value_text"),
+        parse_iso_date(F.col("observation_date")).alias("_date"),
+        trim_whitespace(F.col("value")).alias("_trimmed"),
+    )
+    tested = staged.select(
+        "series_id", "date_text", "value_text", "_date", "_trimmed",
+        trimmed_is_missing(F.col("_trimmed")).alias("_missing"),
+        trimmed_is_number(F.col("_trimmed")).alias("_number"),
+    )
+    return tested.select(
+        "series_id",
+        "date_text",
+        "value_text",
+        F.col("_date").alias("observation_date"),
+        F.when(F.col("_number"), F.col("_trimmed").cast("double")).alias("value"),
+        status_of(F.col("_date").isNotNull(), F.col("_missing"), F.col("_number")).alias("status"),
+    )

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regimekit.functions.parsing import landed_status, parse_decimal_text, parse_iso_date
+from regimekit.functions.parsing import type_landed
 from regimekit.operators.scoring import active_config
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.session import DEFAULT_AS_OF_SQL, DEFAULT_RUN_TS_SQL
@@ -124,12 +124,7 @@ def active_series(config: DataFrame) -> DataFrame:
 
 def parse_landed_rows(landed: DataFrame) -> DataFrame:
     """Type each landed row and flag it ``ok``, ``missing``, ``bad_date`` or ``bad_value``."""
-    return landed.select(
-        "series_id",
-        parse_iso_date(F.col("observation_date")).alias("observation_date"),
-        parse_decimal_text(F.col("value")).alias("value"),
-        landed_status(F.col("observation_date"), F.col("value")).alias("status"),
-    )
+    return type_landed(landed).select("series_id", "observation_date", "value", "status")
 
 
 def _in_lookback(date_col, as_of: dt.date, rules: Rules):
@@ -208,16 +203,16 @@ def failed_series_rows(landed: DataFrame, config: DataFrame) -> DataFrame:
     malformed = ingest_isolate_failures(landed, config).where(
         F.col("status") == "malformed"
     )
-    status = landed_status(F.col("observation_date"), F.col("value"))
+    status = F.col("status")
     reason = F.when(status.isin(*BAD_STATUSES), status).otherwise(F.lit("ok"))
-    return landed.join(
+    return type_landed(landed).join(
         malformed.select("indicator_id", "fred_series_id"),
         F.col("series_id") == F.col("fred_series_id"),
     ).select(
         "indicator_id",
         "series_id",
-        "observation_date",
-        "value",
+        F.col("date_text").alias("observation_date"),
+        F.col("value_text").alias("value"),
         reason.alias("reason"),
     )
 
