@@ -20,15 +20,12 @@ from regimekit.operators import ingest as ingest_ops
 from regimekit.operators import quality as quality_ops
 from regimekit.operators import scoring as scoring_ops
 from regimekit.operators import signals as signal_ops
-from regimekit.plans import loader, models, refresh
+from regimekit.plans import loader, models, refresh, seed
+from regimekit.plans.seed import ConfigViolation
 from regimekit.rules import DEFAULT_RULES
 from regimekit.session import run_parameters, warehouse_root
 from regimekit.sinks.store import TableStore, publish_view
-from regimekit.sources.raw import scan_raw
-
-
-class ConfigViolation(ValueError):
-    """A config table breaks its declared types; nothing was stored."""
+from regimekit.sources.raw import scan_raw, table_path
 
 
 def store_for(spark: SparkSession, root: str, job: str) -> TableStore:
@@ -109,24 +106,13 @@ def validate_ticker_config(spark: SparkSession, root: str) -> DataFrame:
     return config_ops.validate_ticker_config(_tickers(spark, root))
 
 
-def _load_config(spark, root, table, rows, violations, what) -> DataFrame:
-    if violations.limit(1).count() > 0:
-        raise ConfigViolation(f"{table}: {what}; nothing was stored")
-    store = store_for(spark, root, f"load_{table}")
-    return store.publish(rows, "raw", table)
-
-
 def load_indicator_config(spark: SparkSession, root: str) -> DataFrame:
     """Seed job: store the indicator config as the raw config table.
 
     Fails, storing nothing, when any id exceeds the declared length.
     """
-    rows = _config(spark, root)
-    return _load_config(
-        spark, root, "seed_indicators", rows,
-        config_ops.validate_indicator_config(rows),
-        f"indicator_id longer than {DEFAULT_RULES.max_indicator_id_length} characters",
-    )
+    store = store_for(spark, root, "load_seed_indicators")
+    return seed.load_indicator_config(spark, store, table_path(root, "seed_indicators"))
 
 
 def load_ticker_config(spark: SparkSession, root: str) -> DataFrame:
@@ -134,12 +120,8 @@ def load_ticker_config(spark: SparkSession, root: str) -> DataFrame:
 
     Fails, storing nothing, when any ticker exceeds the declared length.
     """
-    rows = _tickers(spark, root)
-    return _load_config(
-        spark, root, "seed_tickers", rows,
-        config_ops.validate_ticker_config(rows),
-        f"ticker longer than {DEFAULT_RULES.max_ticker_length} characters",
-    )
+    store = store_for(spark, root, "load_seed_tickers")
+    return seed.load_ticker_config(spark, store, table_path(root, "seed_tickers"))
 
 
 # ---------------------------------------------------------------- bronze
@@ -372,9 +354,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     store = store_for(spark, root, "quality_report")
     layers = models.rebuild_models(
         store, _observations(spark, root), _config(spark, root), _prices(spark, root),
-        as_of, run_ts,
+        as_of, run_ts, cache_silver=True,
     )
-    return models.publish_quality_report(store, layers)
+    report = models.publish_quality_report(store, layers)
+    models.release_layers(layers)
+    return report
 
 
 # ---------------------------------------------------------------- ingest

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from regimekit.operators.clean import clean_indicators, clean_prices
@@ -46,16 +47,23 @@ def rebuild_models(
     run_ts: dt.datetime,
     rules: Rules = DEFAULT_RULES,
     run_key: str | None = None,
+    cache_silver: bool = False,
 ) -> dict[str, DataFrame]:
     """Publish every layer and return them; ``decisions`` is the result.
 
     With ``run_key``, stored tables this run already completed are reused.
+    ``cache_silver`` keeps the silver rows (one per series and month) cached
+    for later steps of the same run, such as the data checks, so they do not
+    rescan the raw table; release them with ``release_layers``.
     """
     for layer in LAYERS:
         store.ensure_layer(layer)
     bronze = publish_view(clean_indicators(raw_observations), "bronze", "stg_fred_indicators")
     prices = publish_view(clean_prices(raw_prices), "bronze", "stg_market_prices")
-    silver = publish_view(monthly_signals(bronze, as_of, rules), "silver", "int_macro_signals")
+    signals = monthly_signals(bronze, as_of, rules)
+    if cache_silver:
+        signals = signals.persist(StorageLevel.MEMORY_AND_DISK)
+    silver = publish_view(signals, "silver", "int_macro_signals")
     gold = _stored_or_published(
         store,
         lambda: regime_inputs(scored_signals(silver, config, rules), run_ts, rules),
@@ -77,6 +85,13 @@ def rebuild_models(
     }
 
 
+def release_layers(layers: dict[str, DataFrame]) -> None:
+    """Drop cached layers; their views then evaluate their plans again."""
+    for df in layers.values():
+        if df.is_cached:
+            df.unpersist()
+
+
 def publish_quality_report(
     store: TableStore,
     layers: dict[str, DataFrame],

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from regimekit.operators.decisions import regime_decisions_sql
 from regimekit.plans.loader import INGEST_LANDED_SERIES_SQL, LoadResult, ingest_landed_series
-from regimekit.plans.models import publish_quality_report, rebuild_models
+from regimekit.plans.models import publish_quality_report, rebuild_models, release_layers
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.sinks.store import TableStore
 from regimekit.timeutil import run_timestamp
@@ -73,9 +73,11 @@ def monthly_refresh(
     if until == "ingest":
         return RefreshResult(load, {}, None)
     layers = rebuild_models(
-        store, load.raw, config, raw_prices, as_of, run_ts, rules, run_key=key
+        store, load.raw, config, raw_prices, as_of, run_ts, rules, run_key=key,
+        cache_silver=until == "quality",
     )
     if until == "models":
         return RefreshResult(load, layers, None)
     quality = publish_quality_report(store, layers, rules, run_key=key)
+    release_layers(layers)
     return RefreshResult(load, layers, quality)

@@ -25,24 +25,35 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def check_stored_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Fail when the stored files do not carry every declared column and type.
+def check_stored_schema(stored: StructType, schema: StructType, where: str) -> None:
+    """Fail when ``stored`` lacks a declared column or holds it under another type.
 
-    Only Parquet footers are read. Spark would otherwise return NULLs for a
-    missing column, which would hide a broken upstream load.
+    Spark would otherwise return NULLs for a missing column or coerce a
+    mismatched one, which would hide a broken upstream load.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    types = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in schema.fields:
-        if field.name not in stored:
+        if field.name not in types:
             problems.append(f"{field.name}: missing")
-        elif stored[field.name] != field.dataType:
+        elif types[field.name] != field.dataType:
             problems.append(
-                f"{field.name}: stored {stored[field.name].simpleString()}, "
+                f"{field.name}: stored {types[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
     if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+        raise SchemaMismatch(f"{where}: " + "; ".join(problems))
+
+
+def scan_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the Parquet files at ``path`` as exactly the declared columns.
+
+    The folder is listed once; the types come from the Parquet footers and
+    must equal the declared ones.
+    """
+    df = spark.read.parquet(path)
+    check_stored_schema(df.schema, schema, path)
+    return df.select(*schema.fieldNames())
 
 
 def scan_raw(
@@ -59,6 +70,22 @@ def scan_raw(
         if source not in RAW_SOURCES:
             raise KeyError(f"unknown raw source {source!r}; pass a schema")
         schema = RAW_SOURCES[source]
-    path = table_path(root, source)
-    check_stored_schema(spark, path, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return scan_path(spark, table_path(root, source), schema)
+
+
+def read_config(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a hand-kept config table from CSV (with a header row) or Parquet.
+
+    CSV is read with the declared schema in fail-fast mode, so a value that
+    does not fit its column type fails the read instead of turning NULL;
+    booleans may be spelled TRUE/FALSE.
+    """
+    if path.lower().endswith(".csv"):
+        return (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("mode", "FAILFAST")
+            .option("enforceSchema", False)
+            .csv(path)
+        )
+    return scan_path(spark, path, schema)

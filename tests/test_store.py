@@ -82,3 +82,43 @@ def test_restart_finishes_like_one_run(spark):
     raw_versions = [t for t in stopped.versions("raw", "fred_indicators") if t.endswith(key)]
     gold_versions = [t for t in stopped.versions("gold", "fct_regime_inputs") if t.endswith(key)]
     assert len(raw_versions) == 1 and len(gold_versions) == 1
+
+
+def test_config_csv_reads_typed_and_fails_fast(spark):
+    from regimekit.plans.seed import ConfigViolation, load_indicator_config
+
+    folder = tempfile.mkdtemp(prefix="seeds-")
+    good = os.path.join(folder, "seed_indicators.csv")
+    with open(good, "w") as f:
+        f.write("indicator_id,indicator_name,category,fred_series_id,interpretation,is_active,notes\n")
+        f.write("UNRATE,Unemployment,GROWTH,UNRATE,HIGHER_IS_RISKIER,TRUE,\n")
+        f.write("T10Y2Y,Spread,RATES,T10Y2Y,LOWER_IS_RISKIER,FALSE,inverted\n")
+    store = TableStore(spark, os.path.join(folder, "warehouse"))
+    rows = {r.indicator_id: r.is_active for r in load_indicator_config(spark, store, good).collect()}
+    assert rows == {"UNRATE": True, "T10Y2Y": False}
+
+    long_id = os.path.join(folder, "long.csv")
+    with open(long_id, "w") as f:
+        f.write("indicator_id,indicator_name,category,fred_series_id,interpretation,is_active,notes\n")
+        f.write(f"{'X' * 51},n,GROWTH,X,HIGHER_IS_RISKIER,TRUE,\n")
+    with pytest.raises(ConfigViolation):
+        load_indicator_config(spark, store, long_id)
+
+    bad_flag = os.path.join(folder, "bad.csv")
+    with open(bad_flag, "w") as f:
+        f.write("indicator_id,indicator_name,category,fred_series_id,interpretation,is_active,notes\n")
+        f.write("A,n,GROWTH,A,HIGHER_IS_RISKIER,maybe,\n")
+    with pytest.raises(Exception):
+        load_indicator_config(spark, store, bad_flag)
+    assert store.read("raw", "seed_indicators").count() == 2
+
+
+def test_mismatched_stored_type_fails(spark):
+    from regimekit.schemas import OBSERVATIONS
+    from regimekit.sources.raw import SchemaMismatch, scan_path
+
+    folder = tempfile.mkdtemp(prefix="typed-")
+    spark.createDataFrame([("A", "2024-01-01", "1.5")], "indicator_id string, "
+                          "observation_date string, value string").write.parquet(folder + "/t")
+    with pytest.raises(SchemaMismatch):
+        scan_path(spark, folder + "/t", OBSERVATIONS)
