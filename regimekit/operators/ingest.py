@@ -143,22 +143,29 @@ def _usable(value):
 def series_judgement(
     landed: DataFrame,
     config: DataFrame,
-    as_of: dt.date,
+    as_of: dt.date | None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per active config row: status and lookback counts of its series.
 
     ``missing`` when no landed row carries its provider id, ``malformed``
-    when any does not parse, else ``ok``. Counts are 0 unless ``ok``.
+    when any does not parse, else ``ok``. Counts are 0 unless ``ok``, and
+    0 throughout without ``as_of``.
     """
     parsed = parse_landed_rows(landed)
-    in_window = _in_lookback(F.col("observation_date"), as_of, rules)
-    per_series = parsed.groupBy("series_id").agg(
+    counts = [
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("status").isin(*BAD_STATUSES)).alias("n_bad"),
-        F.count_if(in_window).alias("n_window"),
-        F.count_if(in_window & _usable(F.col("value"))).alias("n_usable"),
-    )
+    ]
+    if as_of is None:
+        counts += [F.lit(0).alias("n_window"), F.lit(0).alias("n_usable")]
+    else:
+        in_window = _in_lookback(F.col("observation_date"), as_of, rules)
+        counts += [
+            F.count_if(in_window).alias("n_window"),
+            F.count_if(in_window & _usable(F.col("value"))).alias("n_usable"),
+        ]
+    per_series = parsed.groupBy("series_id").agg(*counts)
     joined = active_series(config).join(
         per_series, F.col("fred_series_id") == F.col("series_id"), "left"
     )
@@ -179,8 +186,7 @@ def series_judgement(
 
 def ingest_isolate_failures(landed: DataFrame, config: DataFrame) -> DataFrame:
     """Status of each active config row's series, judged on all its landed rows."""
-    any_date = dt.date(1970, 1, 1)
-    return series_judgement(landed, config, any_date).select(
+    return series_judgement(landed, config, None).select(
         "indicator_id", "fred_series_id", "status"
     )
 

@@ -3,9 +3,9 @@
 Run parameters come from the session so scheduled jobs can be driven by
 configuration alone:
 
-``regimekit.asOf``      run date (ISO date), default 2026-12-15
-``regimekit.runTs``     run timestamp (ISO, UTC), default 2026-12-15T06:00:00Z
-``regimekit.warehouse`` folder of stored tables; by default a ``regimekit``
+``spark.regimekit.asOf``      run date (ISO date), default 2026-12-15
+``spark.regimekit.runTs``     run timestamp (ISO, UTC), default 2026-12-15T06:00:00Z
+``spark.regimekit.warehouse`` folder of stored tables; by default a ``regimekit``
                         folder under the cluster's shared ``spark.checkpoint.dir``
 """
 
@@ -43,8 +43,8 @@ def build_session(master: str | None = None, app_name: str = "regimekit", **conf
 
 
 def run_parameters(spark: SparkSession) -> tuple[dt.date, dt.datetime]:
-    as_of = spark.conf.get("regimekit.asOf", None)
-    run_ts = spark.conf.get("regimekit.runTs", None)
+    as_of = spark.conf.get("spark.regimekit.asOf", None)
+    run_ts = spark.conf.get("spark.regimekit.runTs", None)
     return (
         run_date(as_of) if as_of else DEFAULT_AS_OF,
         parse_run_timestamp(run_ts) if run_ts else DEFAULT_RUN_TS,
@@ -71,7 +71,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def warehouse_root(spark: SparkSession, inputs: str | None = None) -> str:
     """Folder of stored tables; one sub-folder per input root keeps inputs apart."""
-    base = spark.conf.get("regimekit.warehouse", None) or f"{checkpoint_root(spark)}/regimekit"
+    base = spark.conf.get("spark.regimekit.warehouse", None) or f"{checkpoint_root(spark)}/regimekit"
     if inputs is None:
         return base.rstrip("/")
     digest = hashlib.sha1(inputs.rstrip("/").encode()).hexdigest()[:12]

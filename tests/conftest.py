@@ -24,7 +24,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("regimekit.warehouse", os.path.join(scratch, "warehouse"))
+        .config("spark.regimekit.warehouse", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
