@@ -32,12 +32,25 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# For the streaming jobs: keep aggregation state in RocksDB (off-heap, spills
+# to local disk) and checkpoint only its changes each micro-batch, so state of
+# many (series, month) keys neither fills executor heaps nor is rewritten
+# whole every batch.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def build_session(master: str | None = None, app_name: str = "regimekit", **conf) -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "regimekit", streaming: bool = False, **conf
+) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    settings = {**RECOMMENDED_CONF, **(STREAMING_CONF if streaming else {}), **conf}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -8,9 +8,9 @@ step that is visible only once the new data is complete: a write that fails
 half-way leaves an unmarked folder that no reader picks, and the previous
 version stays current.
 
-Versions are never deleted here: the store only removes what it wrote in the
-same call, and earlier versions belong to earlier runs. Retention of old
-versions is an operations task.
+Versions written by earlier runs are never deleted here; retention of old
+versions is an operations task. A long-running writer (a stream) may prune
+the superseded versions it wrote itself, keeping the newest two.
 
 Tokens sort by publication time and may carry a run key, which lets a
 restarted run find the steps an earlier attempt already completed.
@@ -34,18 +34,6 @@ def _jvm_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _jvm_path(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _jvm_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(jpath)]
-
-
 def new_token(run_key: str | None = None) -> str:
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     return f"{stamp}-{run_key}" if run_key else stamp
@@ -57,20 +45,20 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this store object wrote; only these may ever be pruned.
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def versions(self, layer: str, name: str) -> list[str]:
-        """Tokens of complete versions, oldest first."""
-        base = self.table_dir(layer, name)
-        tokens = []
-        for child in list_children(self.spark, base):
-            if child.startswith(VERSION_PREFIX) and path_exists(
-                self.spark, f"{base}/{child}/{SUCCESS_MARKER}"
-            ):
-                tokens.append(child[len(VERSION_PREFIX):])
-        return sorted(tokens)
+        """Tokens of complete versions, oldest first (one glob over the markers)."""
+        fs, pattern = _jvm_path(
+            self.spark, f"{self.table_dir(layer, name)}/{VERSION_PREFIX}*/{SUCCESS_MARKER}"
+        )
+        statuses = fs.globStatus(pattern) or []
+        tokens = [status.getPath().getParent().getName() for status in statuses]
+        return sorted(t[len(VERSION_PREFIX):] for t in tokens if t.startswith(VERSION_PREFIX))
 
     def version_path(self, layer: str, name: str, token: str) -> str:
         return f"{self.table_dir(layer, name)}/{VERSION_PREFIX}{token}"
@@ -116,11 +104,29 @@ class TableStore:
         when the write has committed. Returns the rows read back from storage.
         """
         self.ensure_layer(layer)
-        path = self.version_path(layer, name, new_token(run_key))
+        token = new_token(run_key)
+        path = self.version_path(layer, name, token)
         df.write.mode("errorifexists").parquet(path)
+        self._written.setdefault((layer, name), []).append(token)
         self.register(layer, name, path)
         return self.spark.read.parquet(path)
 
+    def prune_own_versions(self, layer: str, name: str, keep: int = 2) -> None:
+        """Delete superseded versions that this store object wrote itself.
+
+        The newest ``keep`` of them stay, so a reader that started on the
+        previous version can finish. Versions written by other runs are
+        never touched.
+        """
+        own = self._written.get((layer, name), [])
+        current = set(self.versions(layer, name)[-keep:])
+        for token in list(own[:-keep]):
+            if token in current:
+                continue
+            fs, jpath = _jvm_path(self.spark, self.version_path(layer, name, token))
+            fs.delete(jpath, True)
+            own.remove(token)
+
 
 def publish_view(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Expose ``df`` as the unmaterialised session view ``<layer>_<name>``.

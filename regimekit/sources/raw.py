@@ -46,13 +46,17 @@ def check_stored_schema(stored: StructType, schema: StructType, where: str) -> N
 
 
 def scan_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the Parquet files at ``path`` as exactly the declared columns.
+    """Read the Parquet files at ``path`` with the declared schema.
 
-    The folder is listed once; the types come from the Parquet footers and
-    must equal the declared ones.
+    The declared schema is applied, never an inferred one. The folder is
+    listed once: the footer of one listed file is compared with the declared
+    types up front, and any other file storing a column under another type
+    fails the read when Spark decodes it, rather than being coerced.
     """
-    df = spark.read.parquet(path)
-    check_stored_schema(df.schema, schema, path)
+    df = spark.read.schema(schema).parquet(path)
+    files = df.inputFiles()
+    if files:
+        check_stored_schema(spark.read.parquet(files[0]).schema, schema, path)
     return df.select(*schema.fieldNames())
 
 

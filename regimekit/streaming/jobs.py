@@ -11,7 +11,8 @@ up where it stopped without losing or repeating rows:
   one exact sum and count per key, so it grows with series x months, not
   with rows. Each micro-batch merges the keys it changed into a new version
   of a snapshot table; the version is tagged with the batch id, so a
-  replayed batch finds its version and does not merge twice.
+  replayed batch finds its version and does not merge twice. Superseded
+  snapshots the running query wrote itself are pruned, keeping two.
 * Decisions are recomputed from that snapshot after each micro-batch (lags,
   scores and the gold aggregate run over monthly rows only) and published as
   a new table version, so readers never see a partial table.
@@ -120,7 +121,9 @@ def merge_monthly(store: TableStore, updates: DataFrame, batch_id: int) -> DataF
             previous["month"] == updates["month"]
         )
         merged = previous.join(updates, same_key, "left_anti").unionByName(updates)
-    return store.publish(merged, *MONTHLY, run_key=key)
+    snapshot = store.publish(merged, *MONTHLY, run_key=key)
+    store.prune_own_versions(*MONTHLY)
+    return snapshot
 
 
 def _monthly_stream(spark: SparkSession, arrivals: str, files_per_batch: int, rules: Rules):
@@ -171,6 +174,7 @@ def stream_regime_decisions(
         signals = signals_from_monthly(monthly, as_of, rules)
         gold = regime_inputs(scored_signals(signals, config, rules), run_ts, rules)
         store.publish(regime_decisions(gold, as_of, run_ts, rules), *DECISIONS, run_key=key)
+        store.prune_own_versions(*DECISIONS)
 
     stream = _monthly_stream(spark, arrivals, files_per_batch, rules)
     _run_to_end(stream.writeStream.outputMode("update").foreachBatch(decide), checkpoint)

@@ -74,3 +74,16 @@ def test_bronze_stream_keeps_repeats_once(spark):
     streaming.stream_clean_indicators(spark, arrivals, out, checkpoint)
     got = streaming.stream_clean_indicators(spark, arrivals, out, checkpoint)
     assert got.count() == 23
+
+
+def test_long_stream_keeps_two_snapshots(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    arrivals = f"{scratch}/in"
+    store = TableStore(spark, f"{scratch}/warehouse")
+    rows = _rows(0.0)
+    for i in range(4):
+        _arrive(spark, arrivals, rows[i::4])
+    got = streaming.stream_monthly_mean(spark, arrivals, store, f"{scratch}/checkpoint")
+    assert len(store.versions(*streaming.MONTHLY)) == 2
+    expected = monthly_mean(clean_indicators(observations(spark, rows)))
+    assert diff_rows(got.collect(), expected.collect()) == []
