@@ -17,6 +17,7 @@ from regimekit.operators import config as config_ops
 from regimekit.operators import decisions as decision_ops
 from regimekit.operators import gold as gold_ops
 from regimekit.operators import ingest as ingest_ops
+from regimekit.operators import monitoring as monitoring_ops
 from regimekit.operators import quality as quality_ops
 from regimekit.operators import scoring as scoring_ops
 from regimekit.operators import signals as signal_ops
@@ -326,6 +327,17 @@ def publish_decision_table(spark: SparkSession, root: str) -> DataFrame:
     return store.publish(_decisions(spark, root), *models.DECISIONS)
 
 
+def regime_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Decided months whose regime changed from the previous month's."""
+    return monitoring_ops.regime_transitions(_decisions(spark, root))
+
+
+def series_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per active series: latest observation, latest load and days behind the run date."""
+    as_of, _ = run_parameters(spark)
+    return monitoring_ops.series_freshness(_clean(spark, root), _config(spark, root), as_of)
+
+
 # ---------------------------------------------------------------- checks
 
 

@@ -7,7 +7,17 @@ cannot state exactly (approximate counts, failing loads) have no entry.
 
 from __future__ import annotations
 
-from regimekit.operators import clean, config, decisions, gold, ingest, quality, scoring, signals
+from regimekit.operators import (
+    clean,
+    config,
+    decisions,
+    gold,
+    ingest,
+    monitoring,
+    quality,
+    scoring,
+    signals,
+)
 from regimekit.plans import loader, refresh
 from regimekit.sources import raw
 
@@ -74,6 +84,8 @@ def oracle_queries() -> dict[str, str]:
         "stream_monthly_mean": signals.MONTHLY_MEAN_SQL,
         "stream_regime_decisions": decisions.REGIME_DECISIONS_SQL,
         "stream_ingest_landed": loader.INGEST_LANDED_SERIES_SQL,
+        "series_freshness": monitoring.SERIES_FRESHNESS_SQL,
+        "regime_transitions": monitoring.REGIME_TRANSITIONS_SQL,
     }
 
 

@@ -202,3 +202,27 @@ def test_checks(spark):
     assert [(r.v, r.n) for r in check_unique(df, "v").collect()] == [("a", 2)]
     outside = check_accepted_values(df, "v", ["a"]).collect()
     assert [(r.v, r.n) for r in outside] == [("BAD", 1)]
+
+
+def test_regime_transitions_compare_calendar_neighbours(spark):
+    from regimekit.operators.monitoring import regime_transitions
+
+    decisions = spark.createDataFrame(
+        [(month(2024, 1), "RISK_ON", 1.0), (month(2024, 2), "RISK_ON", 0.5),
+         (month(2024, 3), "RISK_OFF", -1.5), (month(2024, 5), "NEUTRAL", 0.0)],
+        "month date, regime string, avg_risk_score double",
+    )
+    got = [(r.month, r.previous_regime, r.regime) for r in regime_transitions(decisions).collect()]
+    assert got == [(month(2024, 3), "RISK_ON", "RISK_OFF")]
+
+
+def test_series_freshness_reports_silent_series(spark):
+    from regimekit.operators.monitoring import series_freshness
+
+    raw = observations(spark, [(" a ", dt.date(2024, 5, 31), 1.0), ("A", dt.date(2024, 6, 3), 2.0)])
+    cfg = config(spark, [config_row("A"), config_row("SILENT"), config_row("OFF", active=False)])
+    got = {
+        r.indicator_id: (r.last_observation_date, r.clean_rows, r.days_behind)
+        for r in series_freshness(clean_indicators(raw), cfg, dt.date(2024, 6, 15)).collect()
+    }
+    assert got == {"A": (dt.date(2024, 6, 3), 2, 12), "SILENT": (None, 0, None)}
