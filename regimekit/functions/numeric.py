@@ -7,24 +7,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
-def exact_mean(value: Column, scale: int = 15) -> Column:
+def exact_mean(value: Column, decimals: int = 6) -> Column:
     """Aggregate: the mean of ``value``, independent of row order and partitioning.
 
-    Each value is summed as ``decimal(38, scale)``, which is exact for values
-    written with at most ``scale`` decimals, so the mean is the same on every
-    run and every cluster layout; a plain double sum depends on the order in
-    which partial sums arrive. Values too large for the decimal type (and
-    infinities) are summed as doubles instead. NULLs are ignored.
+    Fixed-point summation: a value written with at most ``decimals`` decimals
+    is an exact whole number of units of ``10**-decimals`` (up to 1e-12
+    relative binary noise, which the rounding removes), and whole numbers add
+    exactly and in any order as longs. So the mean of such values is the same
+    on every run and every cluster layout, where a plain double sum depends on
+    the order in which partial sums arrive. Values off that grid (more
+    decimals, tiny values) and values too large for it are summed as doubles;
+    a group whose long sum would overflow falls back to a plain double sum.
+    Both sums are primitive, so the aggregate stays as cheap as ``avg``.
+    NULLs are ignored.
     """
-    as_decimal = value.try_cast(DecimalType(38, scale))
-    in_range = F.try_sum(as_decimal)
-    out_of_range = F.sum(F.when(as_decimal.isNull(), value))
-    total = F.coalesce(in_range.cast("double"), F.lit(0.0)) + F.coalesce(
-        out_of_range, F.lit(0.0)
+    unit = float(10**decimals)
+    scaled = value * F.lit(unit)
+    whole = F.rint(scaled)
+    on_grid = (F.abs(scaled - whole) <= F.abs(scaled) * F.lit(1e-12)) & (
+        F.abs(scaled) < F.lit(9e15)
+    )
+    units = F.when(on_grid, whole.cast("long"))
+    exact = F.try_sum(units)
+    rest = F.sum(F.when(units.isNull(), value))
+    overflowed = exact.isNull() & (F.count(units) > 0)
+    total = F.when(overflowed, F.sum(value)).otherwise(
+        F.coalesce(exact.cast("double") / F.lit(unit), F.lit(0.0))
+        + F.coalesce(rest, F.lit(0.0))
     )
     return total / F.count(value)
 
 
+def decimal_mean(value: Column, scale: int = 15) -> Column:
+    """Aggregate: the mean with every value summed as ``decimal(38, scale)``.
+
+    Exact for values with up to ``scale`` decimals, but each update of a
+    38-digit decimal buffer allocates, so it costs about twice ``avg``;
+    ``exact_mean`` gives the same result for values on its grid.
+    """
+    return F.sum(value.cast(DecimalType(38, scale))).cast("double") / F.count(value)
+
+
 def percent_change(current: Column, previous: Column, zero_base: str = "error") -> Column:
     """``((current - previous) / previous) * 100``; NULL when there is no base.
 

@@ -110,7 +110,7 @@ def monthly_mean(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return clean.groupBy(
         "indicator_id",
         F.trunc("observation_date", "month").alias("month"),
-    ).agg(exact_mean(F.col("value"), rules.mean_scale).alias("current_value"))
+    ).agg(exact_mean(F.col("value"), rules.mean_decimals).alias("current_value"))
 
 
 def drop_null_months(df: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ class Rules:
     rolling_rows: int = 3
     # "error" fails the job on a zero base, "null" yields NULL instead.
     zero_base: str = "error"
-    # Scale of the exact decimal sum behind each monthly mean.
-    mean_scale: int = 15
+    # Decimals of the fixed-point grid behind each exact monthly mean.
+    mean_decimals: int = 6
     signal_months: int = 36
     decision_months: int = 60
 

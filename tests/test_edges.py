@@ -226,3 +226,19 @@ def test_series_freshness_reports_silent_series(spark):
         for r in series_freshness(clean_indicators(raw), cfg, dt.date(2024, 6, 15)).collect()
     }
     assert got == {"A": (dt.date(2024, 6, 3), 2, 12), "SILENT": (None, 0, None)}
+
+
+def test_mean_keeps_tiny_huge_and_overflowing_groups(spark):
+    d = dt.date(2024, 1, 5)
+    tiny = [("TINY", d, 1.25e-12), ("TINY", d, 3.5e-12)]
+    huge = [("HUGE", d, 3e22), ("HUGE", d, 1e22)]
+    big = [("BIG", d, 9e19)] * 4000            # beyond the fixed-point grid
+    over = [("OVER", d, 8e9 + 0.25)] * 2000    # on the grid, but the long sum overflows
+    mixed = [("MIX", d, 0.0), ("MIX", d, 2.5), ("MIX", d, -1e-9), ("MIX", d, 1e21)]
+    rows = monthly_mean(clean_indicators(observations(spark, tiny + huge + big + over + mixed))).collect()
+    got = {r.indicator_id: r.current_value for r in rows}
+    assert got["TINY"] == pytest.approx(2.375e-12, rel=1e-12)
+    assert got["HUGE"] == pytest.approx(2e22, rel=1e-12)
+    assert got["BIG"] == pytest.approx(9e19, rel=1e-12)
+    assert got["OVER"] == pytest.approx(8e9 + 0.25, rel=1e-12)
+    assert got["MIX"] == pytest.approx((2.5 - 1e-9 + 1e21) / 4, rel=1e-12)
