@@ -36,3 +36,19 @@ def test_loader_never_shuffles_landed_rows_whole(spark, static_plans):
     # The only exchange carries per-series partial counts.
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_count" in plan
+
+
+def test_monthly_stream_is_a_stateful_aggregate_without_watermark(spark, tmp_path):
+    from regimekit.streaming.jobs import read_arrivals
+    from regimekit.operators.clean import clean_indicators
+    from regimekit.operators.signals import monthly_mean
+    from regimekit.schemas import OBSERVATIONS
+    from tests.builders import month, observations
+
+    folder = str(tmp_path / "in")
+    observations(spark, [("A", month(2024, 1), 1.0)]).write.parquet(folder)
+    stream = monthly_mean(clean_indicators(read_arrivals(spark, folder, OBSERVATIONS)))
+    assert stream.isStreaming
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert "EventTimeWatermark" not in plan
+    assert "Aggregate [indicator_id" in plan

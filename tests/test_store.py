@@ -122,3 +122,26 @@ def test_mismatched_stored_type_fails(spark):
                           "observation_date string, value string").write.parquet(folder + "/t")
     with pytest.raises(SchemaMismatch):
         scan_path(spark, folder + "/t", OBSERVATIONS)
+
+
+def test_restart_after_gold_only(spark):
+    from regimekit.operators.clean import clean_indicators
+    from regimekit.operators.gold import regime_inputs
+    from regimekit.operators.scoring import scored_signals
+    from regimekit.operators.signals import monthly_signals
+    from regimekit.plans.loader import ingest_landed_series
+
+    feed, cfg, old, price_rows = _inputs(spark)
+    whole = TableStore(spark, tempfile.mkdtemp(prefix="whole-"))
+    expected = monthly_refresh(whole, feed, cfg, old, price_rows, AS_OF, RUN_TS)
+
+    stopped = TableStore(spark, tempfile.mkdtemp(prefix="stopped-"))
+    key = run_key(AS_OF, RUN_TS)
+    load = ingest_landed_series(stopped, feed, cfg, old, AS_OF, RUN_TS, run_key=key)
+    signals = monthly_signals(clean_indicators(load.raw), AS_OF)
+    stopped.publish(regime_inputs(scored_signals(signals, cfg), RUN_TS), "gold", "fct_regime_inputs", key)
+
+    resumed = monthly_refresh(stopped, feed, cfg, old, price_rows, AS_OF, RUN_TS)
+    assert diff_rows(resumed.decisions.collect(), expected.decisions.collect()) == []
+    assert len([t for t in stopped.versions("gold", "fct_regime_inputs") if t.endswith(key)]) == 1
+    assert len([t for t in stopped.versions("raw", "fred_indicators") if t.endswith(key)]) == 1
