@@ -97,18 +97,21 @@ class TableStore:
         layer: str,
         name: str,
         run_key: str | None = None,
+        register: bool = True,
     ) -> DataFrame:
         """Store ``df`` as the new current version of ``layer.name``.
 
         The data is written to a fresh version folder; it becomes current only
-        when the write has committed. Returns the rows read back from storage.
+        when the write has committed. With ``register`` the session catalog's
+        table ``layer.name`` then points at it. Returns the rows read back
+        from storage.
         """
-        self.ensure_layer(layer)
         token = new_token(run_key)
         path = self.version_path(layer, name, token)
         df.write.mode("errorifexists").parquet(path)
         self._written.setdefault((layer, name), []).append(token)
-        self.register(layer, name, path)
+        if register:
+            self.register(layer, name, path)
         return self.spark.read.parquet(path)
 
     def prune_own_versions(self, layer: str, name: str, keep: int = 2) -> None:

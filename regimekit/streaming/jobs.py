@@ -121,7 +121,7 @@ def merge_monthly(store: TableStore, updates: DataFrame, batch_id: int) -> DataF
             previous["month"] == updates["month"]
         )
         merged = previous.join(updates, same_key, "left_anti").unionByName(updates)
-    snapshot = store.publish(merged, *MONTHLY, run_key=key)
+    snapshot = store.publish(merged, *MONTHLY, run_key=key, register=False)
     store.prune_own_versions(*MONTHLY)
     return snapshot
 
