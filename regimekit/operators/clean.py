@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from regimekit.functions.text import normalise_id
 
-# Reference SQL (DuckDB, raw tables as views under their names).
+# DuckDB SQL stating the expected results (raw tables as views under their names).
 
 
 def clean_indicators_sql(raw: str = "fred_indicators") -> str:

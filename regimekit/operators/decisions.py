@@ -16,7 +16,7 @@ from regimekit.operators.gold import REGIME_INPUTS_SQL, audit_stamps, regime_inp
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.session import DEFAULT_AS_OF_SQL, DEFAULT_RUN_TS_SQL
 
-# Reference SQL (DuckDB, raw tables as views under their names).
+# DuckDB SQL stating the expected results (raw tables as views under their names).
 
 REGIME_CASE_SQL = """
 CASE WHEN avg_risk_score >= 0.5 THEN 'RISK_ON'

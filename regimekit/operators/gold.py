@@ -21,8 +21,9 @@ from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.session import DEFAULT_AS_OF_SQL, DEFAULT_RUN_TS_SQL
 from regimekit.timeutil import run_timestamp
 
-# Reference SQL (DuckDB, raw tables as views under their names). Rounding
-# goes through the shortest decimal text of the double, as Spark's does.
+# DuckDB SQL stating the expected results (raw tables as views under their
+# names). Rounding goes through the shortest decimal text of the double, as
+# Spark's does.
 
 
 def round_sql(expr: str, scale: int = 2) -> str:

@@ -24,7 +24,7 @@ from regimekit.timeutil import run_timestamp
 
 BAD_STATUSES = ("bad_date", "bad_value")
 
-# Reference SQL (DuckDB, raw tables as views under their names).
+# DuckDB SQL stating the expected results (raw tables as views under their names).
 
 _TRIMMED_SQL = r"regexp_replace(value, '^\s+|\s+$', '', 'g')"
 _IS_NUMBER_SQL = (

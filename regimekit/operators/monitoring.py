@@ -18,7 +18,7 @@ from regimekit.operators.decisions import REGIME_DECISIONS_SQL
 from regimekit.operators.scoring import active_config
 from regimekit.session import DEFAULT_AS_OF_SQL
 
-# Reference SQL (DuckDB, raw tables as views under their names).
+# DuckDB SQL stating the expected results (raw tables as views under their names).
 SERIES_FRESHNESS_SQL = f"""
 WITH latest AS (
   SELECT indicator_id, max(observation_date) AS last_observation_date,

@@ -19,7 +19,7 @@ from regimekit.operators.gold import REGIME_INPUTS_SQL
 from regimekit.operators.signals import MONTHLY_SIGNALS_SQL
 from regimekit.rules import DEFAULT_RULES, Rules
 
-# Reference SQL (DuckDB, raw tables as views under their names).
+# DuckDB SQL stating the expected results (raw tables as views under their names).
 CHECK_NOT_NULL_SQL = f"SELECT * FROM ({CLEAN_INDICATORS_SQL}) AS b WHERE indicator_id IS NULL"
 CHECK_UNIQUE_SQL = """
 SELECT indicator_id, count(*)::BIGINT AS n FROM seed_indicators

@@ -17,7 +17,7 @@ from regimekit.operators.signals import signals_sql
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.session import DEFAULT_AS_OF_SQL
 
-# Reference SQL (DuckDB, raw tables as views under their names).
+# DuckDB SQL stating the expected results (raw tables as views under their names).
 
 RISK_SCORE_CASE_SQL = """
 CASE WHEN interpretation = 'HIGHER_IS_RISKIER' THEN

@@ -19,7 +19,7 @@ from regimekit.operators.clean import clean_indicators_sql
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.session import DEFAULT_AS_OF_SQL
 
-# Reference SQL (DuckDB, raw tables as views under their names).
+# DuckDB SQL stating the expected results (raw tables as views under their names).
 
 
 def monthly_mean_sql(raw: str = "fred_indicators") -> str:

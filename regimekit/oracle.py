@@ -1,4 +1,4 @@
-"""Reference SQL per job, for checking the Spark jobs against DuckDB.
+"""DuckDB SQL stating each job's expected result, for checking the Spark jobs.
 
 Each statement runs over the raw tables registered as DuckDB views under
 their names and uses the default run parameters. Jobs whose result SQL

@@ -34,7 +34,7 @@ AUDIT_LAYER = "audit"
 REPORT_TABLE = "ingest_report"
 
 
-# Reference SQL (DuckDB, raw tables as views under their names).
+# DuckDB SQL stating the expected results (raw tables as views under their names).
 
 
 def loaded_raw_sql(as_of: str = DEFAULT_AS_OF_SQL, run_ts: str = DEFAULT_RUN_TS_SQL) -> str:

@@ -23,7 +23,7 @@ from regimekit.timeutil import run_timestamp
 
 STEPS = ("ingest", "models", "quality")
 
-# Reference SQL (DuckDB, raw tables as views under their names): the
+# DuckDB SQL stating the expected results (raw tables as views under their names): the
 # decisions of a refresh are those computed over the raw table after its load.
 MONTHLY_REFRESH_SQL = f"""
 WITH refreshed_raw AS ({INGEST_LANDED_SERIES_SQL})

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from regimekit.schemas import RAW_SOURCES
 
-# Reference SQL (DuckDB, raw tables as views under their names).
+# DuckDB SQL stating the expected results (raw tables as views under their names).
 SCAN_RAW_OBSERVATIONS_SQL = (
     "SELECT indicator_id, observation_date, value, loaded_at, source FROM fred_indicators"
 )
