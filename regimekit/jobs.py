@@ -22,7 +22,6 @@ from regimekit.operators import quality as quality_ops
 from regimekit.operators import scoring as scoring_ops
 from regimekit.operators import signals as signal_ops
 from regimekit.plans import loader, models, refresh, seed
-from regimekit.plans.seed import ConfigViolation
 from regimekit.rules import DEFAULT_RULES
 from regimekit.session import run_parameters, warehouse_root
 from regimekit.sinks.store import TableStore, publish_view
