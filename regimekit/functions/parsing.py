@@ -19,10 +19,13 @@ WHITESPACE = " \t\n\x0b\f\r"
 
 
 def parse_iso_date(text: Column) -> Column:
-    """The date ``text`` names, or NULL when it is not a strict ISO date."""
-    return F.when(
-        text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd")
-    )
+    """The date ``text`` names, or NULL when it is not a strict ISO date.
+
+    Once the text is known to be exactly ``dddd-dd-dd``, Spark's built-in
+    string-to-date cast parses it (and rejects impossible days such as
+    February 30) without a formatter object per row.
+    """
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def trim_whitespace(text: Column) -> Column:
@@ -31,7 +34,11 @@ def trim_whitespace(text: Column) -> Column:
 
 def trimmed_is_missing(trimmed: Column) -> Column:
     """Missing: NULL, empty or any-case NaN, judged on the trimmed text."""
-    return trimmed.isNull() | (trimmed == "") | (F.lower(trimmed) == "nan")
+    return (
+        trimmed.isNull()
+        | (trimmed == "")
+        | ((F.length(trimmed) == 3) & (F.lower(trimmed) == "nan"))
+    )
 
 
 def trimmed_is_number(trimmed: Column) -> Column:
