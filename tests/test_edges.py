@@ -242,3 +242,14 @@ def test_mean_keeps_tiny_huge_and_overflowing_groups(spark):
     assert got["BIG"] == pytest.approx(9e19, rel=1e-12)
     assert got["OVER"] == pytest.approx(8e9 + 0.25, rel=1e-12)
     assert got["MIX"] == pytest.approx((2.5 - 1e-9 + 1e21) / 4, rel=1e-12)
+
+
+def test_zero_base_fails_without_ansi_mode(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([(1.0, 0.0)], "cur double, prev double")
+        with pytest.raises(Exception, match="zero base"):
+            df.select(percent_change(F.col("cur"), F.col("prev"))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
