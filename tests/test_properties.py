@@ -62,3 +62,31 @@ def test_one_decision_per_month(spark):
 
     df = jobs._decisions(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert df.count() == df.select("month").distinct().count()
+
+
+def test_gold_is_identical_across_layouts(spark):
+    import os
+
+    from regimekit import jobs
+    from regimekit.operators.clean import clean_indicators as clean
+    from regimekit.operators.gold import regime_inputs
+    from regimekit.operators.scoring import scored_signals
+    from regimekit.operators.signals import monthly_signals
+    from regimekit.session import DEFAULT_AS_OF, DEFAULT_RUN_TS
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    raw = jobs.scan_raw_observations(spark, root)
+    config = jobs._config(spark, root)
+
+    def gold(partitions, layout):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        signals = monthly_signals(clean(layout(raw)), DEFAULT_AS_OF)
+        return sorted(regime_inputs(scored_signals(signals, config), DEFAULT_RUN_TS).collect())
+
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        first = gold(3, lambda df: df)
+        second = gold(11, lambda df: df.repartition(7).orderBy(F.rand(3)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert first == second
