@@ -87,3 +87,29 @@ def test_long_stream_keeps_two_snapshots(spark):
     assert len(store.versions(*streaming.MONTHLY)) == 2
     expected = monthly_mean(clean_indicators(observations(spark, rows)))
     assert diff_rows(got.collect(), expected.collect()) == []
+
+
+def test_loader_stream_drops_a_series_that_turns_malformed_late(spark):
+    from regimekit.plans.loader import ingest_landed_series
+    from tests.builders import config_row, landed
+
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    arrivals = f"{scratch}/in"
+    early = [("A", f"2024-0{m}-01", f"{m}.5") for m in range(1, 7)]
+    early += [("B", f"2024-0{m}-01", f"{m}.25") for m in range(1, 7)]
+    late = [("B", "2024-06-15", "n/a"), ("A", "2024-06-15", " 7 ")]
+    landed(spark, early).coalesce(1).write.mode("append").parquet(arrivals)
+    landed(spark, late).coalesce(1).write.mode("append").parquet(arrivals)
+    cfg = config(spark, [config_row("A"), config_row("B")])
+    old = observations(spark, [("OLD", month(2020, 1), 1.0)])
+
+    result = streaming.stream_ingest_landed(
+        spark, arrivals, cfg, old, TableStore(spark, f"{scratch}/warehouse"),
+        f"{scratch}/staging", f"{scratch}/checkpoint", AS_OF, RUN_TS,
+    )
+    expected = ingest_landed_series(
+        TableStore(spark, f"{scratch}/batch"), landed(spark, early + late), cfg, old, AS_OF, RUN_TS
+    )
+    assert {r.indicator_id for r in result.raw.collect()} == {"A"}
+    assert result.raw.count() == 7
+    assert diff_rows(result.raw.collect(), expected.raw.collect()) == []
