@@ -11,7 +11,7 @@ from regimekit.functions.parsing import (
     parse_decimal_text,
     parse_iso_date,
 )
-from regimekit.functions.rules import (
+from regimekit.functions.classify import (
     classify_confidence,
     classify_regime,
     decision_rationale,

@@ -1,4 +1,4 @@
-"""Scoring and classification rules of the regime model."""
+"""Scoring and classification rules of the regime model, as column expressions."""
 
 from __future__ import annotations
 

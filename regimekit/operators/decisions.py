@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regimekit.functions import rules as rule_fns
+from regimekit.functions import classify as rule_fns
 from regimekit.operators.gold import REGIME_INPUTS_SQL, audit_stamps, regime_inputs_sql
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.session import DEFAULT_AS_OF_SQL, DEFAULT_RUN_TS_SQL

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regimekit.functions.rules import risk_score
+from regimekit.functions.classify import risk_score
 from regimekit.operators.signals import signals_sql
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.session import DEFAULT_AS_OF_SQL

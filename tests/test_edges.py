@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regimekit.functions.numeric import percent_change
-from regimekit.functions.rules import risk_score
+from regimekit.functions.classify import risk_score
 from regimekit.operators.clean import (
     clean_indicators,
     clean_prices,

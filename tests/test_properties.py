@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from regimekit.functions.rules import risk_score
+from regimekit.functions.classify import risk_score
 from regimekit.operators.clean import clean_indicators
 from regimekit.operators.signals import monthly_mean
 from tests.builders import observations
