@@ -365,7 +365,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     store = store_for(spark, root, "quality_report")
     layers = models.rebuild_models(
         store, _observations(spark, root), _config(spark, root), _prices(spark, root),
-        as_of, run_ts, cache_silver=True,
+        as_of, run_ts, cache_monthly=True,
     )
     report = models.publish_quality_report(store, layers)
     models.release_layers(layers)

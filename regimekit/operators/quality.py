@@ -128,6 +128,23 @@ def declared_checks(rules: Rules = DEFAULT_RULES) -> list[Check]:
     ]
 
 
+def null_counts_from_profile(profile: DataFrame) -> DataFrame:
+    """NULL counts of a relation's id, date and value, from its monthly profile.
+
+    One row with columns ``indicator_id``, ``observation_date`` and
+    ``value``. Exact: a group's month is NULL exactly when its rows' dates
+    are, and ``n_rows - n_values`` counts its NULL values.
+    """
+    rows = F.col("n_rows")
+    return profile.agg(
+        F.coalesce(F.sum(F.when(F.col("indicator_id").isNull(), rows)), F.lit(0))
+        .alias("indicator_id"),
+        F.coalesce(F.sum(F.when(F.col("month").isNull(), rows)), F.lit(0))
+        .alias("observation_date"),
+        F.coalesce(F.sum(rows - F.col("n_values")), F.lit(0)).alias("value"),
+    )
+
+
 def _report_row(check: Check, failures) -> DataFrame:
     return failures.select(
         F.lit(check.model).alias("model"),
@@ -138,25 +155,35 @@ def _report_row(check: Check, failures) -> DataFrame:
 
 
 def quality_report(
-    relations: dict[str, DataFrame], checks: list[Check] | None = None
+    relations: dict[str, DataFrame],
+    checks: list[Check] | None = None,
+    null_counts: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per check: model, column, check, failure count and pass flag.
 
     Failures count NULL rows (not-null), distinct repeated values (unique)
-    or distinct values outside the list (accepted values).
+    or distinct values outside the list (accepted values). ``null_counts``
+    may give, per model, a one-row table of NULL counts by column (see
+    ``null_counts_from_profile``) to use instead of scanning that model.
     """
     checks = checks if checks is not None else declared_checks()
+    null_counts = null_counts or {}
     parts: list[DataFrame] = []
     for model in dict.fromkeys(c.model for c in checks):
-        df = relations[model]
+        df = relations.get(model)
         null_checks = [c for c in checks if c.model == model and c.check == "not_null"]
         if null_checks:
-            counts = df.agg(
-                *[
-                    F.count_if(F.col(c.column).isNull()).alias(f"c{i}")
-                    for i, c in enumerate(null_checks)
-                ]
-            )
+            if model in null_counts:
+                counts = null_counts[model].select(
+                    *[F.col(c.column).alias(f"c{i}") for i, c in enumerate(null_checks)]
+                )
+            else:
+                counts = df.agg(
+                    *[
+                        F.count_if(F.col(c.column).isNull()).alias(f"c{i}")
+                        for i, c in enumerate(null_checks)
+                    ]
+                )
             stacked = counts.select(
                 F.explode(
                     F.array(

@@ -113,6 +113,22 @@ def monthly_mean(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ).agg(exact_mean(F.col("value"), rules.mean_decimals).alias("current_value"))
 
 
+def monthly_profile(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``monthly_mean`` plus, per group, its row count and non-NULL value count.
+
+    The counts let data checks on the rows being averaged (NULL ids, dates or
+    values) be answered from this small table instead of another scan.
+    """
+    return clean.groupBy(
+        "indicator_id",
+        F.trunc("observation_date", "month").alias("month"),
+    ).agg(
+        exact_mean(F.col("value"), rules.mean_decimals).alias("current_value"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("value").alias("n_values"),
+    )
+
+
 def drop_null_months(df: DataFrame) -> DataFrame:
     """Rows of a monthly result whose month is set."""
     return df.where(F.col("month").isNotNull())

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from regimekit.operators.clean import clean_indicators, clean_prices
 from regimekit.operators.decisions import regime_decisions
 from regimekit.operators.gold import regime_inputs
-from regimekit.operators.quality import quality_report
+from regimekit.operators.quality import declared_checks, null_counts_from_profile, quality_report
 from regimekit.operators.scoring import scored_signals
-from regimekit.operators.signals import monthly_signals
+from regimekit.operators.signals import monthly_profile, monthly_signals, signals_from_monthly
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.sinks.store import TableStore, publish_view
 
@@ -47,22 +47,28 @@ def rebuild_models(
     run_ts: dt.datetime,
     rules: Rules = DEFAULT_RULES,
     run_key: str | None = None,
-    cache_silver: bool = False,
+    cache_monthly: bool = False,
 ) -> dict[str, DataFrame]:
     """Publish every layer and return them; ``decisions`` is the result.
 
     With ``run_key``, stored tables this run already completed are reused.
-    ``cache_silver`` keeps the silver rows (one per series and month) cached
-    for later steps of the same run, such as the data checks, so they do not
-    rescan the raw table; release them with ``release_layers``.
+    ``cache_monthly`` keeps the monthly profile (one row per series and
+    month, with row counts) cached for later steps of the same run: silver is
+    derived from it, and the bronze data checks are answered from its counts,
+    so the raw table is scanned once. Release it with ``release_layers``.
     """
     for layer in LAYERS:
         store.ensure_layer(layer)
     bronze = publish_view(clean_indicators(raw_observations), "bronze", "stg_fred_indicators")
     prices = publish_view(clean_prices(raw_prices), "bronze", "stg_market_prices")
-    signals = monthly_signals(bronze, as_of, rules)
-    if cache_silver:
-        signals = signals.persist(StorageLevel.MEMORY_AND_DISK)
+    layers: dict[str, DataFrame] = {}
+    if cache_monthly:
+        profile = monthly_profile(bronze, rules).persist(StorageLevel.MEMORY_AND_DISK)
+        layers["bronze_profile"] = profile
+        means = profile.select("indicator_id", "month", "current_value")
+        signals = signals_from_monthly(means, as_of, rules)
+    else:
+        signals = monthly_signals(bronze, as_of, rules)
     silver = publish_view(signals, "silver", "int_macro_signals")
     gold = _stored_or_published(
         store,
@@ -76,13 +82,10 @@ def rebuild_models(
         *DECISIONS,
         run_key,
     )
-    return {
-        "bronze": bronze,
-        "bronze_prices": prices,
-        "silver": silver,
-        "gold": gold,
-        "decisions": decisions,
-    }
+    layers.update(
+        bronze=bronze, bronze_prices=prices, silver=silver, gold=gold, decisions=decisions
+    )
+    return layers
 
 
 def release_layers(layers: dict[str, DataFrame]) -> None:
@@ -100,13 +103,16 @@ def publish_quality_report(
 ) -> DataFrame:
     """Run the declared checks over the published layers and store the report.
 
-    The report informs; it never blocks publication.
+    With a cached monthly profile among the layers, the bronze NULL checks
+    come from its counts rather than another scan of the raw table. The
+    report informs; it never blocks publication.
     """
-    from regimekit.operators.quality import declared_checks
-
+    null_counts = {}
+    if "bronze_profile" in layers:
+        null_counts["bronze"] = null_counts_from_profile(layers["bronze_profile"])
     return _stored_or_published(
         store,
-        lambda: quality_report(layers, declared_checks(rules)),
+        lambda: quality_report(layers, declared_checks(rules), null_counts),
         *QUALITY,
         run_key,
     )

@@ -74,7 +74,7 @@ def monthly_refresh(
         return RefreshResult(load, {}, None)
     layers = rebuild_models(
         store, load.raw, config, raw_prices, as_of, run_ts, rules, run_key=key,
-        cache_silver=until == "quality",
+        cache_monthly=until == "quality",
     )
     if until == "models":
         return RefreshResult(load, layers, None)

@@ -253,3 +253,20 @@ def test_zero_base_fails_without_ansi_mode(spark):
             df.select(percent_change(F.col("cur"), F.col("prev"))).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_null_counts_from_profile_equal_a_scan(spark):
+    from regimekit.operators.quality import null_counts_from_profile
+    from regimekit.operators.signals import monthly_profile
+
+    d = dt.date(2024, 1, 2)
+    raw = observations(
+        spark,
+        [(None, d, 1.0), (None, None, None), ("A", None, 2.0), ("A", d, None), ("B", d, 3.0),
+         ("B", d, None), (None, d, None)],
+    )
+    derived = null_counts_from_profile(monthly_profile(raw)).collect()[0]
+    scanned = raw.agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in ("indicator_id", "observation_date", "value")]
+    ).collect()[0]
+    assert derived.asDict() == scanned.asDict()
