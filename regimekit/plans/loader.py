@@ -101,38 +101,28 @@ def ingest_landed_series(
 ) -> LoadResult:
     """Fetch every active series from the landed feed and replace the raw table.
 
-    With ``run_key``, a load this run already completed is not repeated: the
-    raw table is replaced at most once per run.
+    With ``run_key``, steps this run already completed are not repeated: a
+    stored report is reused, and the raw table is replaced at most once.
     """
+    spark = fallback_raw.sparkSession
+    report = None
     if run_key is not None:
-        done = _completed_load(store, fallback_raw, run_key)
-        if done is not None:
-            return done
-    judged = series_judgement(landed, config, as_of, rules)
-    report = store.publish(
-        judged.select("indicator_id", "status", "n_fetched", "n_kept", "fred_series_id"),
-        AUDIT_LAYER,
-        REPORT_TABLE,
-        run_key,
-    )
+        report_path = store.run_version_path(AUDIT_LAYER, REPORT_TABLE, run_key)
+        if report_path is not None:
+            report = spark.read.parquet(report_path)
+            raw_path = store.run_version_path(RAW_LAYER, RAW_TABLE, run_key)
+            if raw_path is not None:
+                return LoadResult(True, spark.read.parquet(raw_path), report.drop("fred_series_id"))
+    if report is None:
+        judged = series_judgement(landed, config, as_of, rules)
+        report = store.publish(
+            judged.select("indicator_id", "status", "n_fetched", "n_kept", "fred_series_id"),
+            AUDIT_LAYER,
+            REPORT_TABLE,
+            run_key,
+        )
     batch = drop_missing_values(
         tag_rows(parse_landed_rows(landed), report, as_of, run_ts, rules)
     )
     result = full_refresh_load(store, batch, report, fallback_raw, run_key)
     return LoadResult(result.replaced, result.raw, report.drop("fred_series_id"))
-
-
-def _completed_load(
-    store: TableStore, fallback_raw: DataFrame, run_key: str
-) -> LoadResult | None:
-    report_path = store.run_version_path(AUDIT_LAYER, REPORT_TABLE, run_key)
-    if report_path is None:
-        return None
-    spark = fallback_raw.sparkSession
-    report = spark.read.parquet(report_path)
-    any_ok = report.where(F.col("status") == "ok").limit(1).count() > 0
-    raw_path = store.run_version_path(RAW_LAYER, RAW_TABLE, run_key)
-    if any_ok and raw_path is None:
-        return None
-    raw = spark.read.parquet(raw_path) if raw_path else current_raw(store, fallback_raw)
-    return LoadResult(raw_path is not None, raw, report.drop("fred_series_id"))

@@ -145,3 +145,24 @@ def test_restart_after_gold_only(spark):
     assert diff_rows(resumed.decisions.collect(), expected.decisions.collect()) == []
     assert len([t for t in stopped.versions("gold", "fct_regime_inputs") if t.endswith(key)]) == 1
     assert len([t for t in stopped.versions("raw", "fred_indicators") if t.endswith(key)]) == 1
+
+
+def test_restart_after_report_reuses_it(spark):
+    from regimekit.operators.ingest import series_judgement
+    from regimekit.plans.loader import AUDIT_LAYER, REPORT_TABLE
+
+    feed, cfg, old, price_rows = _inputs(spark)
+    whole = TableStore(spark, tempfile.mkdtemp(prefix="whole-"))
+    expected = monthly_refresh(whole, feed, cfg, old, price_rows, AS_OF, RUN_TS)
+
+    stopped = TableStore(spark, tempfile.mkdtemp(prefix="stopped-"))
+    key = run_key(AS_OF, RUN_TS)
+    judged = series_judgement(feed, cfg, AS_OF)
+    stopped.publish(
+        judged.select("indicator_id", "status", "n_fetched", "n_kept", "fred_series_id"),
+        AUDIT_LAYER, REPORT_TABLE, key,
+    )
+    resumed = monthly_refresh(stopped, feed, cfg, old, price_rows, AS_OF, RUN_TS)
+    assert diff_rows(resumed.decisions.collect(), expected.decisions.collect()) == []
+    assert len(stopped.versions(AUDIT_LAYER, REPORT_TABLE)) == 1
+    assert len(stopped.versions("raw", "fred_indicators")) == 1
