@@ -166,3 +166,17 @@ def test_restart_after_report_reuses_it(spark):
     assert diff_rows(resumed.decisions.collect(), expected.decisions.collect()) == []
     assert len(stopped.versions(AUDIT_LAYER, REPORT_TABLE)) == 1
     assert len(stopped.versions("raw", "fred_indicators")) == 1
+
+
+def test_refresh_with_empty_inputs(spark):
+    from regimekit.schemas import LANDED, OBSERVATIONS, PRICES
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="empty-"))
+    empty_feed = spark.createDataFrame([], LANDED)
+    empty_raw = spark.createDataFrame([], OBSERVATIONS)
+    empty_prices = spark.createDataFrame([], PRICES)
+    result = monthly_refresh(store, empty_feed, config(spark), empty_raw, empty_prices, AS_OF, RUN_TS)
+    assert not result.load.replaced
+    assert result.decisions.count() == 0
+    report = {(r.model, r.column, r.check): r.failures for r in result.quality.collect()}
+    assert len(report) == 12 and set(report.values()) == {0}
