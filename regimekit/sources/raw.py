@@ -45,19 +45,40 @@ def check_stored_schema(stored: StructType, schema: StructType, where: str) -> N
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """One data file under ``path`` (or ``path`` itself when it is a file).
+
+    Walks the folder lazily and stops at the first file with no hidden
+    (``_`` or ``.``) path component below ``path``, as Spark's own file
+    listing skips those; it costs a listing page, not every file's entry.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    base = fs.makeQualified(root).toUri().getPath().rstrip("/")
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        found = files.next().getPath()
+        below = found.toUri().getPath()[len(base):].strip("/")
+        if not any(part.startswith(("_", ".")) for part in below.split("/") if part):
+            return found.toString()
+    return None
+
+
 def scan_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the Parquet files at ``path`` with the declared schema.
 
-    The declared schema is applied, never an inferred one. The folder is
-    listed once: the footer of one listed file is compared with the declared
-    types up front, and any other file storing a column under another type
-    fails the read when Spark decodes it, rather than being coerced.
+    The declared schema is applied, never an inferred one. The footer of one
+    data file is compared with the declared types up front; any other file
+    storing a column under another type fails the read when Spark decodes
+    it, rather than being coerced.
     """
-    df = spark.read.schema(schema).parquet(path)
-    files = df.inputFiles()
-    if files:
-        check_stored_schema(spark.read.parquet(files[0]).schema, schema, path)
-    return df.select(*schema.fieldNames())
+    sample = first_data_file(spark, path)
+    if sample is not None:
+        check_stored_schema(spark.read.parquet(sample).schema, schema, path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def scan_raw(

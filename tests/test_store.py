@@ -180,3 +180,17 @@ def test_refresh_with_empty_inputs(spark):
     assert result.decisions.count() == 0
     report = {(r.model, r.column, r.check): r.failures for r in result.quality.collect()}
     assert len(report) == 12 and set(report.values()) == {0}
+
+
+def test_schema_sample_skips_hidden_files(spark):
+    from regimekit.sources.raw import first_data_file
+
+    folder = tempfile.mkdtemp(prefix="hidden-")
+    os.makedirs(os.path.join(folder, "_spark_metadata"))
+    with open(os.path.join(folder, "_spark_metadata", "0"), "w") as f:
+        f.write("v1\n")
+    spark.range(3).write.parquet(os.path.join(folder, "part"))
+    found = first_data_file(spark, folder)
+    assert found is not None and "/part/" in found and found.endswith(".parquet")
+    single = first_data_file(spark, found)
+    assert single == found
