@@ -38,6 +38,7 @@ from regimekit.plans.loader import LoadResult, ingest_landed_series
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.schemas import LANDED, OBSERVATIONS, PRICES
 from regimekit.sinks.store import TableStore
+from regimekit.sources.raw import first_data_file
 
 MONTHLY = ("silver", "monthly_mean_snapshot")
 DECISIONS = ("decisions", "decision_monthly_regime")
@@ -93,6 +94,12 @@ def stream_clean_prices(
     )
 
 
+def _current_or_empty(store: TableStore, table: tuple[str, str], schema: StructType) -> DataFrame:
+    """The table's current version, or no rows when nothing has arrived yet."""
+    current = store.read(*table)
+    return current if current is not None else store.spark.createDataFrame([], schema)
+
+
 def _batch_key(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
@@ -107,11 +114,30 @@ def _previous_snapshot(store: TableStore, batch_id: int) -> DataFrame | None:
     return store.spark.read.parquet(store.version_path(*MONTHLY, earlier[-1]))
 
 
+def _process_whole_batch(updates: DataFrame) -> None:
+    """Keep adaptive execution from skipping an empty micro-batch's state stages.
+
+    The state store of a streaming aggregation commits only when every one of
+    its partitions runs, but adaptive execution replaces a plan over an empty
+    batch with an empty relation and never runs them. Excluding that one rule
+    keeps the rest of adaptive execution. The batch runs on the stream's own
+    copy of the session, so the setting does not leak to other queries.
+    """
+    updates.sparkSession.conf.set(
+        "spark.sql.adaptive.optimizer.excludedRules",
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+    )
+
+
 def merge_monthly(store: TableStore, updates: DataFrame, batch_id: int) -> DataFrame:
     """Fold one micro-batch's changed (series, month) means into the snapshot."""
+    _process_whole_batch(updates)
     key = _batch_key(batch_id)
     done = store.run_version_path(*MONTHLY, key)
     if done is not None:
+        # A replayed batch: its merge is already stored, but the state stages
+        # must still run so the state store commits this batch again.
+        updates.write.format("noop").mode("overwrite").save()
         return store.spark.read.parquet(done)
     previous = _previous_snapshot(store, batch_id)
     if previous is None:
@@ -146,7 +172,7 @@ def stream_monthly_mean(
 
     stream = _monthly_stream(spark, arrivals, files_per_batch, rules)
     _run_to_end(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return store.read(*MONTHLY)
+    return _current_or_empty(store, MONTHLY, stream.schema)
 
 
 def stream_regime_decisions(
@@ -178,7 +204,13 @@ def stream_regime_decisions(
 
     stream = _monthly_stream(spark, arrivals, files_per_batch, rules)
     _run_to_end(stream.writeStream.outputMode("update").foreachBatch(decide), checkpoint)
-    return store.read(*DECISIONS)
+    empty = spark.createDataFrame([], stream.schema)
+    schema = regime_decisions(
+        regime_inputs(scored_signals(signals_from_monthly(empty, as_of, rules), config, rules),
+                      run_ts, rules),
+        as_of, run_ts, rules,
+    ).schema
+    return _current_or_empty(store, DECISIONS, schema)
 
 
 def stream_ingest_landed(
@@ -197,6 +229,9 @@ def stream_ingest_landed(
     """Land the text feed as files arrive, then load it like the batch loader."""
     landed = read_arrivals(spark, arrivals, LANDED, files_per_batch)
     _run_to_end(landed.writeStream.format("parquet").option("path", staging), checkpoint)
-    feed = spark.read.schema(LANDED).parquet(staging)
+    if first_data_file(spark, staging) is None:
+        feed = spark.createDataFrame([], LANDED)
+    else:
+        feed = spark.read.schema(LANDED).parquet(staging)
     return ingest_landed_series(store, feed, config, fallback_raw, as_of, run_ts, rules)
 

@@ -113,3 +113,40 @@ def test_loader_stream_drops_a_series_that_turns_malformed_late(spark):
     assert {r.indicator_id for r in result.raw.collect()} == {"A"}
     assert result.raw.count() == 7
     assert diff_rows(result.raw.collect(), expected.raw.collect()) == []
+
+
+def test_streams_over_an_empty_folder(spark):
+    from regimekit.schemas import LANDED, OBSERVATIONS
+
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    arrivals = f"{scratch}/in"
+    spark.createDataFrame([], OBSERVATIONS).write.parquet(arrivals)
+    store = TableStore(spark, f"{scratch}/warehouse")
+    assert streaming.stream_monthly_mean(spark, arrivals, store, f"{scratch}/c1").count() == 0
+    decided = streaming.stream_regime_decisions(
+        spark, arrivals, config(spark), TableStore(spark, f"{scratch}/decisions"),
+        f"{scratch}/c2", AS_OF, RUN_TS,
+    )
+    assert decided.count() == 0 and "rationale" in decided.columns
+    feed = f"{scratch}/feed"
+    spark.createDataFrame([], LANDED).write.parquet(feed)
+    old = observations(spark, [("OLD", month(2020, 1), 1.0)])
+    result = streaming.stream_ingest_landed(
+        spark, feed, config(spark), old, store, f"{scratch}/staging", f"{scratch}/c3", AS_OF, RUN_TS
+    )
+    assert not result.replaced and result.raw.count() == 1
+
+
+def test_replayed_batch_reuses_its_stored_merge(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    arrivals = f"{scratch}/in"
+    rows = _rows(0.0)
+    _arrive(spark, arrivals, rows[::2])
+    _arrive(spark, arrivals, rows[1::2])
+    store = TableStore(spark, f"{scratch}/warehouse")
+    # As if batch 0 had merged and stored its snapshot before the query stopped.
+    first = monthly_mean(clean_indicators(observations(spark, rows[::2])))
+    store.publish(first, *streaming.MONTHLY, run_key="b000000000000", register=False)
+    got = streaming.stream_monthly_mean(spark, arrivals, store, f"{scratch}/checkpoint")
+    expected = monthly_mean(clean_indicators(observations(spark, rows)))
+    assert diff_rows(got.collect(), expected.collect()) == []
