@@ -42,8 +42,9 @@ def decimal_mean(value: Column, scale: int = 15) -> Column:
     """Aggregate: the mean with every value summed as ``decimal(38, scale)``.
 
     Exact for values with up to ``scale`` decimals, but each update of a
-    38-digit decimal buffer allocates, so it costs about twice ``avg``;
-    ``exact_mean`` gives the same result for values on its grid.
+    38-digit decimal buffer allocates, so it costs about twice ``avg``.
+    It serves as the cross-check of ``exact_mean``, which gives the same
+    result for values on its grid at close to the cost of ``avg``.
     """
     return F.sum(value.cast(DecimalType(38, scale))).cast("double") / F.count(value)
 

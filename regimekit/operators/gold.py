@@ -93,21 +93,6 @@ WHERE indicator_id IS NOT NULL
 GROUP BY 1
 """
 
-GOLD_COLUMNS = (
-    "month",
-    "indicator_count",
-    "avg_risk_score",
-    "growth_score",
-    "inflation_score",
-    "rates_score",
-    "credit_score",
-    "unemployment_rate",
-    "cpi_yoy_change",
-    "credit_spread",
-    "calculated_at",
-)
-
-
 def coverage_measures() -> list[Column]:
     return [F.count_distinct("indicator_id").alias("indicator_count")]
 

@@ -86,17 +86,6 @@ SELECT * FROM ({MONTHLY_SIGNALS_SQL}) AS signals
 ORDER BY indicator_id ASC NULLS LAST, month ASC
 """
 
-SIGNAL_COLUMNS = (
-    "indicator_id",
-    "month",
-    "current_value",
-    "mom_change_pct",
-    "qoq_change_pct",
-    "yoy_change_pct",
-    "rolling_3month_avg",
-)
-
-
 def _series_window():
     return Window.partitionBy("indicator_id").orderBy("month")
 

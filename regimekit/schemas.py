@@ -10,7 +10,6 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DoubleType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -63,13 +62,6 @@ LANDED = _schema(
     ("landed_at", TimestampType()),
 )
 
-INGEST_REPORT = _schema(
-    ("indicator_id", StringType()),
-    ("status", StringType()),
-    ("n_fetched", LongType()),
-    ("n_kept", LongType()),
-)
-
 # Raw sources by the name the pipeline knows them under.
 RAW_SOURCES: dict[str, StructType] = {
     "seed_indicators": INDICATOR_CONFIG,

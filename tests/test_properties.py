@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -90,3 +91,20 @@ def test_gold_is_identical_across_layouts(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert first == second
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fixed_point_mean_equals_the_decimal_mean(spark, scale):
+    import os
+
+    from regimekit import jobs
+    from regimekit.functions.numeric import decimal_mean, exact_mean
+
+    clean = clean_indicators(jobs.scan_raw_observations(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)))
+    keys = ["indicator_id", F.trunc("observation_date", "month").alias("month")]
+    rows = clean.groupBy(*keys).agg(
+        exact_mean(F.col("value")).alias("fixed"), decimal_mean(F.col("value")).alias("decimal")
+    ).collect()
+    assert rows
+    for r in rows:
+        assert r.fixed == pytest.approx(r.decimal, rel=1e-15, abs=1e-15)
