@@ -140,34 +140,46 @@ def _usable(value):
     return value.isNotNull() & ~F.isnan(value)
 
 
-def series_judgement(
-    landed: DataFrame,
-    config: DataFrame,
-    as_of: dt.date | None,
-    rules: Rules = DEFAULT_RULES,
+def series_counts(
+    parsed: DataFrame, as_of: dt.date | None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per active config row: status and lookback counts of its series.
+    """Per landed series id: rows, unparseable rows, and rows in the lookback.
 
-    ``missing`` when no landed row carries its provider id, ``malformed``
-    when any does not parse, else ``ok``. Counts are 0 unless ``ok``, and
-    0 throughout without ``as_of``.
+    Counts add up across disjoint parts of a feed, so a stream can keep them
+    current by summing the counts of each arriving part. Without ``as_of``
+    the lookback counts are 0.
     """
-    parsed = parse_landed_rows(landed)
     counts = [
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("status").isin(*BAD_STATUSES)).alias("n_bad"),
     ]
     if as_of is None:
-        counts += [F.lit(0).alias("n_window"), F.lit(0).alias("n_usable")]
+        counts += [F.lit(0).cast("bigint").alias("n_window"),
+                   F.lit(0).cast("bigint").alias("n_usable")]
     else:
         in_window = _in_lookback(F.col("observation_date"), as_of, rules)
         counts += [
             F.count_if(in_window).alias("n_window"),
             F.count_if(in_window & _usable(F.col("value"))).alias("n_usable"),
         ]
-    per_series = parsed.groupBy("series_id").agg(*counts)
+    return parsed.groupBy("series_id").agg(*counts)
+
+
+def add_series_counts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The counts of two disjoint parts of a feed, added per series."""
+    return left.unionByName(right).groupBy("series_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("n_rows", "n_bad", "n_window", "n_usable")]
+    )
+
+
+def judge_series(counts: DataFrame, config: DataFrame) -> DataFrame:
+    """One row per active config row: status and lookback counts of its series.
+
+    ``missing`` when no landed row carries its provider id, ``malformed``
+    when any does not parse, else ``ok``. Counts are 0 unless ``ok``.
+    """
     joined = active_series(config).join(
-        per_series, F.col("fred_series_id") == F.col("series_id"), "left"
+        counts, F.col("fred_series_id") == F.col("series_id"), "left"
     )
     status = (
         F.when(F.col("n_rows").isNull(), F.lit("missing"))
@@ -184,6 +196,20 @@ def series_judgement(
     )
 
 
+def series_judgement(
+    landed: DataFrame,
+    config: DataFrame,
+    as_of: dt.date | None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Judge every active config row's series on all of its landed rows.
+
+    The per-series counts are a grouped aggregate with partial counts before
+    the shuffle, so a hot series costs one row per map task.
+    """
+    return judge_series(series_counts(parse_landed_rows(landed), as_of, rules), config)
+
+
 def ingest_isolate_failures(landed: DataFrame, config: DataFrame) -> DataFrame:
     """Status of each active config row's series, judged on all its landed rows."""
     return series_judgement(landed, config, None).select(

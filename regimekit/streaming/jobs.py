@@ -16,9 +16,11 @@ up where it stopped without losing or repeating rows:
 * Decisions are recomputed from that snapshot after each micro-batch (lags,
   scores and the gold aggregate run over monthly rows only) and published as
   a new table version, so readers never see a partial table.
-* The loader stream lands the text feed exactly once into a staging table;
-  a series can turn malformed in any late file, so the judgement and the
-  raw-table swap run once the feed has arrived.
+* The loader stream stages each micro-batch of the text feed as a version
+  keyed by its batch id and adds its per-series counts to a counts
+  snapshot, publishing the ingest report as it stands. A series can turn
+  malformed in any late file, so the raw-table swap waits until the feed has
+  arrived; the judgement then comes from the counts, not from a rescan.
 """
 
 from __future__ import annotations
@@ -34,14 +36,23 @@ from regimekit.operators.decisions import regime_decisions
 from regimekit.operators.gold import regime_inputs
 from regimekit.operators.scoring import scored_signals
 from regimekit.operators.signals import monthly_mean, signals_from_monthly
-from regimekit.plans.loader import LoadResult, ingest_landed_series
+from regimekit.operators.ingest import (
+    add_series_counts,
+    drop_missing_values,
+    judge_series,
+    parse_landed_rows,
+    series_counts,
+    tag_rows,
+)
+from regimekit.plans.loader import AUDIT_LAYER, REPORT_TABLE, LoadResult, full_refresh_load
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.schemas import LANDED, OBSERVATIONS, PRICES
 from regimekit.sinks.store import TableStore
-from regimekit.sources.raw import first_data_file
 
 MONTHLY = ("silver", "monthly_mean_snapshot")
 DECISIONS = ("decisions", "decision_monthly_regime")
+STAGED = ("staging", "landed_batches")
+SERIES_COUNTS = ("staging", "landed_series_counts")
 
 
 def read_arrivals(
@@ -213,25 +224,82 @@ def stream_regime_decisions(
     return _current_or_empty(store, DECISIONS, schema)
 
 
+def _batch_versions(store: TableStore, table: tuple[str, str]) -> dict[str, str]:
+    """Batch key to the path of that batch's newest complete version."""
+    paths = {}
+    for token in store.versions(*table):
+        paths[token.rsplit("-", 1)[-1]] = store.version_path(*table, token)
+    return paths
+
+
+def stage_landed_batch(
+    store: TableStore,
+    batch: DataFrame,
+    batch_id: int,
+    config: DataFrame,
+    as_of: dt.date,
+    rules: Rules = DEFAULT_RULES,
+) -> None:
+    """Stage one micro-batch of the feed and publish the report as it stands.
+
+    The batch's rows are stored as a version keyed by the batch id, and its
+    per-series counts are added to the counts snapshot; both steps are
+    skipped when a replayed batch finds them stored. The ingest report is
+    judged on the counts of everything landed so far.
+    """
+    key = _batch_key(batch_id)
+    if store.run_version_path(*STAGED, key) is None:
+        store.publish(batch, *STAGED, run_key=key, register=False)
+    if store.run_version_path(*SERIES_COUNTS, key) is not None:
+        return
+    counts = series_counts(parse_landed_rows(batch), as_of, rules)
+    stored = _batch_versions(store, SERIES_COUNTS)
+    earlier = sorted(k for k in stored if k < key)
+    if earlier:
+        counts = add_series_counts(store.spark.read.parquet(stored[earlier[-1]]), counts)
+    merged = store.publish(counts, *SERIES_COUNTS, run_key=key, register=False)
+    store.prune_own_versions(*SERIES_COUNTS)
+    store.publish(
+        judge_series(merged, config), AUDIT_LAYER, REPORT_TABLE, run_key=key, register=False
+    )
+
+
 def stream_ingest_landed(
     spark: SparkSession,
     arrivals: str,
     config: DataFrame,
     fallback_raw: DataFrame,
     store: TableStore,
-    staging: str,
     checkpoint: str,
     as_of: dt.date,
     run_ts: dt.datetime,
     files_per_batch: int = 1,
     rules: Rules = DEFAULT_RULES,
 ) -> LoadResult:
-    """Land the text feed as files arrive, then load it like the batch loader."""
-    landed = read_arrivals(spark, arrivals, LANDED, files_per_batch)
-    _run_to_end(landed.writeStream.format("parquet").option("path", staging), checkpoint)
-    if first_data_file(spark, staging) is None:
-        feed = spark.createDataFrame([], LANDED)
-    else:
-        feed = spark.read.schema(LANDED).parquet(staging)
-    return ingest_landed_series(store, feed, config, fallback_raw, as_of, run_ts, rules)
+    """Land the text feed as files arrive, keeping the ingest report current.
 
+    Each micro-batch is staged and its counts folded into the report, so the
+    status of every series is visible while the feed lands. Once the feed
+    has arrived, the raw table is replaced as the batch loader would:
+    judged on every landed row, so a series that turns malformed in a late
+    file is left out entirely, and kept when no series is ok.
+    """
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        stage_landed_batch(store, batch, batch_id, config, as_of, rules)
+
+    landed = read_arrivals(spark, arrivals, LANDED, files_per_batch)
+    _run_to_end(landed.writeStream.foreachBatch(stage), checkpoint)
+
+    staged = list(_batch_versions(store, STAGED).values())
+    feed = spark.read.schema(LANDED).parquet(*staged) if staged else spark.createDataFrame([], LANDED)
+    counts_path = store.current_path(*SERIES_COUNTS)
+    counts = (
+        spark.read.parquet(counts_path)
+        if counts_path
+        else series_counts(parse_landed_rows(feed), as_of, rules)
+    )
+    report = store.publish(judge_series(counts, config), AUDIT_LAYER, REPORT_TABLE)
+    batch = drop_missing_values(tag_rows(parse_landed_rows(feed), report, as_of, run_ts, rules))
+    result = full_refresh_load(store, batch, report, fallback_raw)
+    return LoadResult(result.replaced, result.raw, report.drop("fred_series_id"))

@@ -105,7 +105,7 @@ def test_loader_stream_drops_a_series_that_turns_malformed_late(spark):
 
     result = streaming.stream_ingest_landed(
         spark, arrivals, cfg, old, TableStore(spark, f"{scratch}/warehouse"),
-        f"{scratch}/staging", f"{scratch}/checkpoint", AS_OF, RUN_TS,
+        f"{scratch}/checkpoint", AS_OF, RUN_TS,
     )
     expected = ingest_landed_series(
         TableStore(spark, f"{scratch}/batch"), landed(spark, early + late), cfg, old, AS_OF, RUN_TS
@@ -132,7 +132,7 @@ def test_streams_over_an_empty_folder(spark):
     spark.createDataFrame([], LANDED).write.parquet(feed)
     old = observations(spark, [("OLD", month(2020, 1), 1.0)])
     result = streaming.stream_ingest_landed(
-        spark, feed, config(spark), old, store, f"{scratch}/staging", f"{scratch}/c3", AS_OF, RUN_TS
+        spark, feed, config(spark), old, store, f"{scratch}/c3", AS_OF, RUN_TS
     )
     assert not result.replaced and result.raw.count() == 1
 
@@ -150,3 +150,25 @@ def test_replayed_batch_reuses_its_stored_merge(spark):
     got = streaming.stream_monthly_mean(spark, arrivals, store, f"{scratch}/checkpoint")
     expected = monthly_mean(clean_indicators(observations(spark, rows)))
     assert diff_rows(got.collect(), expected.collect()) == []
+
+
+def test_loader_stream_keeps_the_report_current(spark):
+    from regimekit.plans.loader import AUDIT_LAYER, REPORT_TABLE
+    from tests.builders import config_row, landed
+
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    arrivals = f"{scratch}/in"
+    landed(spark, [("A", "2024-01-01", "1"), ("B", "2024-01-01", "2")]).coalesce(1) \
+        .write.mode("append").parquet(arrivals)
+    landed(spark, [("B", "2024-02-01", "oops"), ("A", "2024-02-01", "3")]).coalesce(1) \
+        .write.mode("append").parquet(arrivals)
+    store = TableStore(spark, f"{scratch}/warehouse")
+    cfg = config(spark, [config_row("A"), config_row("B"), config_row("C")])
+    old = observations(spark, [("OLD", month(2020, 1), 1.0)])
+    streaming.stream_ingest_landed(spark, arrivals, cfg, old, store, f"{scratch}/c", AS_OF, RUN_TS)
+    reports = [store.spark.read.parquet(store.version_path(AUDIT_LAYER, REPORT_TABLE, t))
+               for t in store.versions(AUDIT_LAYER, REPORT_TABLE)]
+    first = {r.indicator_id: r.status for r in reports[0].collect()}
+    last = {r.indicator_id: (r.status, r.n_fetched) for r in reports[-1].collect()}
+    assert first == {"A": "ok", "B": "ok", "C": "missing"}
+    assert last == {"A": ("ok", 2), "B": ("malformed", 0), "C": ("missing", 0)}
