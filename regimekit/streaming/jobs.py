@@ -151,14 +151,20 @@ def merge_monthly(store: TableStore, updates: DataFrame, batch_id: int) -> DataF
         updates.write.format("noop").mode("overwrite").save()
         return store.spark.read.parquet(done)
     previous = _previous_snapshot(store, batch_id)
-    if previous is None:
-        merged = updates
-    else:
-        same_key = previous["indicator_id"].eqNullSafe(updates["indicator_id"]) & (
-            previous["month"] == updates["month"]
-        )
-        merged = previous.join(updates, same_key, "left_anti").unionByName(updates)
-    snapshot = store.publish(merged, *MONTHLY, run_key=key, register=False)
+    # The batch is read twice below (anti-join and union); keep it so its
+    # stateful plan runs once.
+    updates = updates.persist()
+    try:
+        if previous is None:
+            merged = updates
+        else:
+            same_key = previous["indicator_id"].eqNullSafe(updates["indicator_id"]) & (
+                previous["month"] == updates["month"]
+            )
+            merged = previous.join(updates, same_key, "left_anti").unionByName(updates)
+        snapshot = store.publish(merged, *MONTHLY, run_key=key, register=False)
+    finally:
+        updates.unpersist()
     store.prune_own_versions(*MONTHLY)
     return snapshot
 
