@@ -20,6 +20,7 @@ from regimekit.session import build_session
 
 
 def job_names() -> list[str]:
+    """Jobs of ``regimekit.jobs`` that take ``(spark, root)``."""
     return sorted(
         name
         for name, fn in vars(jobs).items()
@@ -31,6 +32,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the named job and print its row count."""
     parser = argparse.ArgumentParser(prog="regimekit", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("--root", required=True, help="folder holding <table>.parquet inputs")

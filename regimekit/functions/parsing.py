@@ -29,6 +29,7 @@ def parse_iso_date(text: Column) -> Column:
 
 
 def trim_whitespace(text: Column) -> Column:
+    """Strip surrounding whitespace (space, tab, newline, vertical tab, form feed, return)."""
     return F.btrim(text, F.lit(WHITESPACE))
 
 
@@ -42,6 +43,7 @@ def trimmed_is_missing(trimmed: Column) -> Column:
 
 
 def trimmed_is_number(trimmed: Column) -> Column:
+    """Whether trimmed text is a plain decimal number; NULL counts as no."""
     return F.coalesce(trimmed.rlike(DECIMAL_PATTERN), F.lit(False))
 
 

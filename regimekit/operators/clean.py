@@ -17,6 +17,7 @@ from regimekit.functions.text import normalise_id
 
 
 def clean_indicators_sql(raw: str = "fred_indicators") -> str:
+    """DuckDB SQL of the bronze observations over relation ``raw``."""
     return f"""
 SELECT upper(trim(indicator_id, ' ')) AS indicator_id, observation_date, value,
        loaded_at, source

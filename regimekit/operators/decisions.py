@@ -48,6 +48,7 @@ def regime_decisions_sql(
     as_of: str = DEFAULT_AS_OF_SQL,
     run_ts: str = DEFAULT_RUN_TS_SQL,
 ) -> str:
+    """DuckDB SQL of the decision table over relation ``raw``."""
     return f"""
 SELECT month, {REGIME_CASE_SQL} AS regime, {CONFIDENCE_CASE_SQL} AS confidence,
        avg_risk_score, growth_score, inflation_score, credit_score,
@@ -70,7 +71,9 @@ CLASSIFY_CONFIDENCE_SQL = (
     f"SELECT month, avg_risk_score, {CONFIDENCE_CASE_SQL} AS confidence "
     f"FROM ({REGIME_INPUTS_SQL}) AS g"
 )
-DECISION_RATIONALE_SQL = f"SELECT month, {RATIONALE_SQL} AS rationale FROM ({REGIME_INPUTS_SQL}) AS g"
+DECISION_RATIONALE_SQL = (
+    f"SELECT month, {RATIONALE_SQL} AS rationale FROM ({REGIME_INPUTS_SQL}) AS g"
+)
 AUDIT_STAMPS_SQL = (
     f"SELECT month, {DEFAULT_RUN_TS_SQL} AS decision_timestamp FROM ({REGIME_INPUTS_SQL}) AS g"
 )

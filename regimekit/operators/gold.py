@@ -27,6 +27,7 @@ from regimekit.timeutil import run_timestamp
 
 
 def round_sql(expr: str, scale: int = 2) -> str:
+    """DuckDB rounding half away from zero on the shortest decimal text."""
     return f"round(({expr})::VARCHAR::DECIMAL(38, 18), {scale})::DOUBLE"
 
 
@@ -59,6 +60,7 @@ def regime_inputs_sql(
     as_of: str = DEFAULT_AS_OF_SQL,
     run_ts: str = DEFAULT_RUN_TS_SQL,
 ) -> str:
+    """DuckDB SQL of the gold table over relation ``raw``."""
     rounded = ",\n       ".join(f"{round_sql(m)} AS {m}" for m in _METRICS)
     return f"""
 SELECT month, indicator_count,
@@ -94,14 +96,17 @@ GROUP BY 1
 """
 
 def coverage_measures() -> list[Column]:
+    """Aggregate: distinct scored series of a month."""
     return [F.count_distinct("indicator_id").alias("indicator_count")]
 
 
 def composite_measures() -> list[Column]:
+    """Aggregate: mean risk score of a month."""
     return [F.avg("risk_score").alias("avg_risk_score")]
 
 
 def category_measures(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Aggregates: mean risk score per pivoted category."""
     return [
         F.avg(F.when(F.col("category") == F.lit(value), F.col("risk_score"))).alias(name)
         for name, value in rules.categories
@@ -109,6 +114,7 @@ def category_measures(rules: Rules = DEFAULT_RULES) -> list[Column]:
 
 
 def headline_measures(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Aggregates: the headline readings of the named series."""
     return [
         F.max(F.when(F.col("indicator_id") == F.lit(series), F.col(column))).alias(name)
         for name, series, column in rules.headlines
@@ -153,6 +159,7 @@ def rounded_metrics(
 
 
 def metric_columns(rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Names of the rounded gold metrics, in table order."""
     return (
         ["avg_risk_score"]
         + [name for name, _ in rules.categories]

@@ -52,6 +52,7 @@ ACTIVE_SERIES_SQL = "SELECT indicator_id, fred_series_id FROM seed_indicators WH
 
 
 def lookback_sql(as_of: str) -> str:
+    """DuckDB SQL of the parsed landed rows inside the lookback."""
     return f"""
 SELECT * FROM ({PARSE_LANDED_ROWS_SQL}) AS parsed
 WHERE observation_date BETWEEN {as_of} - 1825 AND {as_of}
@@ -59,6 +60,7 @@ WHERE observation_date BETWEEN {as_of} - 1825 AND {as_of}
 
 
 def judgement_sql(as_of: str) -> str:
+    """DuckDB SQL of the per-config-row series judgement."""
     return f"""
 WITH parsed AS ({PARSE_LANDED_ROWS_SQL}),
 per_series AS (
@@ -82,6 +84,7 @@ LEFT JOIN per_series AS p ON a.fred_series_id = p.series_id
 
 
 def tagged_sql(as_of: str, run_ts: str) -> str:
+    """DuckDB SQL of the tagged lookback rows of ok series."""
     return f"""
 SELECT j.indicator_id, l.observation_date, l.value, {run_ts} AS loaded_at,
        'FRED_API' AS source
@@ -92,6 +95,7 @@ JOIN ({judgement_sql(as_of)}) AS j
 
 
 def batch_sql(as_of: str, run_ts: str) -> str:
+    """DuckDB SQL of one load's batch: tagged rows with usable values."""
     return f"""
 SELECT * FROM ({tagged_sql(as_of, run_ts)}) AS t
 WHERE value IS NOT NULL AND NOT isnan(value)

@@ -93,7 +93,9 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def check_accepted_values(df: DataFrame, col: str, values: list[str] | tuple[str, ...]) -> DataFrame:
+def check_accepted_values(
+    df: DataFrame, col: str, values: list[str] | tuple[str, ...]
+) -> DataFrame:
     """Each non-NULL value of ``col`` outside ``values``, with its count ``n``."""
     return (
         df.where(F.col(col).isNotNull() & ~F.col(col).isin(*values))
@@ -104,6 +106,7 @@ def check_accepted_values(df: DataFrame, col: str, values: list[str] | tuple[str
 
 @dataclass(frozen=True)
 class Check:
+    """One declared data check: model, column, kind and accepted values."""
     model: str
     column: str
     check: str

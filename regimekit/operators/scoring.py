@@ -31,6 +31,7 @@ CASE WHEN interpretation = 'HIGHER_IS_RISKIER' THEN
 
 
 def enriched_sql(raw: str = "fred_indicators", as_of: str = DEFAULT_AS_OF_SQL) -> str:
+    """DuckDB SQL of the signals joined to active config rows."""
     return f"""
 SELECT s.month, s.indicator_id, s.current_value, s.mom_change_pct, s.yoy_change_pct,
        c.category, c.interpretation
@@ -41,6 +42,7 @@ JOIN (SELECT * FROM seed_indicators WHERE is_active) AS c
 
 
 def scored_sql(raw: str = "fred_indicators", as_of: str = DEFAULT_AS_OF_SQL) -> str:
+    """DuckDB SQL of the scored signal rows."""
     return f"""
 SELECT month, indicator_id, category, current_value, mom_change_pct, yoy_change_pct,
        {RISK_SCORE_CASE_SQL} AS risk_score

@@ -23,6 +23,7 @@ from regimekit.session import DEFAULT_AS_OF_SQL
 
 
 def monthly_mean_sql(raw: str = "fred_indicators") -> str:
+    """DuckDB SQL of the monthly means over relation ``raw``."""
     return f"""
 SELECT indicator_id, date_trunc('month', observation_date)::DATE AS month,
        sum(value::DECIMAL(38, 15))::DOUBLE / count(*) AS current_value
@@ -32,6 +33,7 @@ GROUP BY indicator_id, date_trunc('month', observation_date)::DATE
 
 
 def lagged_values_sql(raw: str = "fred_indicators") -> str:
+    """DuckDB SQL of the monthly means with their row lags."""
     return f"""
 SELECT indicator_id, month, current_value,
        lag(current_value, 1) OVER w AS prev_month_value,
@@ -43,6 +45,7 @@ WINDOW w AS (PARTITION BY indicator_id ORDER BY month)
 
 
 def signals_sql(raw: str = "fred_indicators", as_of: str = DEFAULT_AS_OF_SQL) -> str:
+    """DuckDB SQL of the silver model over relation ``raw``."""
     return f"""
 SELECT indicator_id, month, current_value,
        (current_value - prev_month_value) / prev_month_value * 100 AS mom_change_pct,

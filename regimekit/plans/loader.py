@@ -58,6 +58,7 @@ SELECT EXISTS (SELECT 1 FROM ({judgement_sql(DEFAULT_AS_OF_SQL)}) AS j WHERE j.s
 
 @dataclass
 class LoadResult:
+    """Outcome of a load: whether the raw table was replaced, it, and the report."""
     replaced: bool
     raw: DataFrame
     report: DataFrame

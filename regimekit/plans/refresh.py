@@ -32,12 +32,14 @@ WITH refreshed_raw AS ({INGEST_LANDED_SERIES_SQL})
 
 
 def run_key(as_of: dt.date, run_ts: dt.datetime) -> str:
+    """Key of a run, carried by every version it stores."""
     stamp = run_timestamp(run_ts).strftime("%Y%m%dT%H%M%S%f")
     return f"run{as_of:%Y%m%d}x{stamp}"
 
 
 @dataclass
 class RefreshResult:
+    """Outcome of a refresh: the load, the published layers and the report."""
     load: LoadResult | None
     layers: dict[str, DataFrame]
     quality: DataFrame | None

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Rules:
+    """Every constant of the regime model; the defaults are the published rules."""
+
     # Lag columns of the silver model: output name and how many rows back.
     lags: tuple[tuple[str, int], ...] = (
         ("prev_month_value", 1),

@@ -46,6 +46,7 @@ STREAMING_CONF = {
 def build_session(
     master: str | None = None, app_name: str = "regimekit", streaming: bool = False, **conf
 ) -> SparkSession:
+    """A session with the recommended settings, plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -56,6 +57,7 @@ def build_session(
 
 
 def run_parameters(spark: SparkSession) -> tuple[dt.date, dt.datetime]:
+    """The run date and run timestamp of this session."""
     as_of = spark.conf.get("spark.regimekit.asOf", None)
     run_ts = spark.conf.get("spark.regimekit.runTs", None)
     return (
@@ -84,7 +86,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def warehouse_root(spark: SparkSession, inputs: str | None = None) -> str:
     """Folder of stored tables; one sub-folder per input root keeps inputs apart."""
-    base = spark.conf.get("spark.regimekit.warehouse", None) or f"{checkpoint_root(spark)}/regimekit"
+    base = spark.conf.get("spark.regimekit.warehouse", None)
+    if not base:
+        base = f"{checkpoint_root(spark)}/regimekit"
     if inputs is None:
         return base.rstrip("/")
     digest = hashlib.sha1(inputs.rstrip("/").encode()).hexdigest()[:12]

@@ -35,6 +35,7 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def new_token(run_key: str | None = None) -> str:
+    """A version token that sorts by publication time."""
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     return f"{stamp}-{run_key}" if run_key else stamp
 
@@ -49,6 +50,7 @@ class TableStore:
         self._written: dict[tuple[str, str], list[str]] = {}
 
     def table_dir(self, layer: str, name: str) -> str:
+        """Folder holding every version of ``layer.name``."""
         return f"{self.root}/{layer}/{name}"
 
     def versions(self, layer: str, name: str) -> list[str]:
@@ -61,9 +63,11 @@ class TableStore:
         return sorted(t[len(VERSION_PREFIX):] for t in tokens if t.startswith(VERSION_PREFIX))
 
     def version_path(self, layer: str, name: str, token: str) -> str:
+        """Folder of one version."""
         return f"{self.table_dir(layer, name)}/{VERSION_PREFIX}{token}"
 
     def current_path(self, layer: str, name: str) -> str | None:
+        """Folder of the newest complete version, if any."""
         tokens = self.versions(layer, name)
         return self.version_path(layer, name, tokens[-1]) if tokens else None
 
@@ -73,10 +77,12 @@ class TableStore:
         return self.version_path(layer, name, tokens[-1]) if tokens else None
 
     def read(self, layer: str, name: str) -> DataFrame | None:
+        """The current version's rows, or None before the first publication."""
         path = self.current_path(layer, name)
         return self.spark.read.parquet(path) if path else None
 
     def ensure_layer(self, layer: str) -> None:
+        """Create the layer's catalog database if absent."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'"
         )

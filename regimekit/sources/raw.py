@@ -22,6 +22,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of raw table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -298,7 +298,10 @@ def stream_ingest_landed(
     _run_to_end(landed.writeStream.foreachBatch(stage), checkpoint)
 
     staged = list(_batch_versions(store, STAGED).values())
-    feed = spark.read.schema(LANDED).parquet(*staged) if staged else spark.createDataFrame([], LANDED)
+    if staged:
+        feed = spark.read.schema(LANDED).parquet(*staged)
+    else:
+        feed = spark.createDataFrame([], LANDED)
     counts_path = store.current_path(*SERIES_COUNTS)
     counts = (
         spark.read.parquet(counts_path)

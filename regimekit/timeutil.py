@@ -30,4 +30,5 @@ def run_date(value: dt.date | dt.datetime | str | None = None) -> dt.date:
 
 
 def parse_run_timestamp(value: str) -> dt.datetime:
+    """An ISO 8601 timestamp as a UTC run timestamp."""
     return run_timestamp(dt.datetime.fromisoformat(value.replace("Z", "+00:00")))
