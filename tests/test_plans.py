@@ -52,3 +52,32 @@ def test_monthly_stream_is_a_stateful_aggregate_without_watermark(spark, tmp_pat
     plan = stream._jdf.queryExecution().analyzed().toString()
     assert "EventTimeWatermark" not in plan
     assert "Aggregate [indicator_id" in plan
+
+
+def test_refresh_checks_do_not_read_raw_again(spark, tmp_path):
+    import shutil
+
+    from regimekit.operators.quality import declared_checks, null_counts_from_profile, quality_report
+    from regimekit.plans import models
+    from regimekit.session import DEFAULT_AS_OF, DEFAULT_RUN_TS
+    from regimekit.sinks.store import TableStore
+    from regimekit.schemas import OBSERVATIONS
+    from regimekit.sources.raw import scan_path
+
+    root = data_dir("sf0.01")
+    copy = str(tmp_path / "raw_copy")
+    jobs._observations(spark, root).write.parquet(copy)
+    raw = scan_path(spark, copy, OBSERVATIONS)
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    layers = models.rebuild_models(
+        store, raw, jobs._config(spark, root), jobs._prices(spark, root),
+        DEFAULT_AS_OF, DEFAULT_RUN_TS, cache_monthly=True,
+    )
+    try:
+        # Gold is stored by now; the raw copy is no longer needed by the checks.
+        shutil.rmtree(copy)
+        counts = {"bronze": null_counts_from_profile(layers["bronze_profile"])}
+        report = quality_report(layers, declared_checks(), counts).collect()
+        assert len(report) == 12
+    finally:
+        models.release_layers(layers)
