@@ -11,9 +11,8 @@ def exact_mean(value: Column, decimals: int = 6) -> Column:
     """Aggregate: the mean of ``value``, independent of row order and partitioning.
 
     Fixed-point summation: a value written with at most ``decimals`` decimals
-    is an exact whole number of units of ``10**-decimals`` (up to 1e-12
-    relative binary noise, which the rounding removes), and whole numbers add
-    exactly and in any order as longs. So the mean of such values is the same
+    is the double nearest to a whole number of units of ``10**-decimals``, and
+    whole numbers add exactly and in any order as longs. So the mean of such values is the same
     on every run and every cluster layout, where a plain double sum depends on
     the order in which partial sums arrive. Values off that grid (more
     decimals, tiny values) and values too large for it are summed as doubles;
@@ -24,9 +23,7 @@ def exact_mean(value: Column, decimals: int = 6) -> Column:
     unit = float(10**decimals)
     scaled = value * F.lit(unit)
     whole = F.rint(scaled)
-    on_grid = (F.abs(scaled - whole) <= F.abs(scaled) * F.lit(1e-12)) & (
-        F.abs(scaled) < F.lit(9e15)
-    )
+    on_grid = (whole / F.lit(unit) == value) & (F.abs(scaled) < F.lit(9e15))
     units = F.when(on_grid, whole.cast("long"))
     exact = F.try_sum(units)
     rest = F.sum(F.when(units.isNull(), value))
