@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Whitespace stripped around values: space, tab, newline, vertical tab,
 # form feed and carriage return.
 WHITESPACE = " \t\n\x0b\f\r"
@@ -50,7 +50,7 @@ def trimmed_is_number(trimmed: Column) -> Column:
 def parse_decimal_text(text: Column) -> Column:
     """The number ``text`` holds, or NULL when it is missing or unparseable."""
     trimmed = trim_whitespace(text)
-    return F.when(trimmed_is_number(trimmed), trimmed.cast("double"))
+    return F.when(trimmed_is_number(trimmed), trimmed.try_cast("double"))
 
 
 def status_of(date_ok: Column, missing: Column, number: Column) -> Column:
@@ -96,6 +96,6 @@ def type_landed(landed: DataFrame) -> DataFrame:
         "date_text",
         "value_text",
         F.col("_date").alias("observation_date"),
-        F.when(F.col("_number"), F.col("_trimmed").cast("double")).alias("value"),
+        F.when(F.col("_number"), F.col("_trimmed").try_cast("double")).alias("value"),
         status_of(F.col("_date").isNotNull(), F.col("_missing"), F.col("_number")).alias("status"),
     )
