@@ -6,6 +6,8 @@ relation, under one root folder: ``<root>/<name>.parquet``.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -71,14 +73,19 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 def scan_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the Parquet files at ``path`` with the declared schema.
 
-    The declared schema is applied, never an inferred one. The footer of one
-    data file is compared with the declared types up front; any other file
-    storing a column under another type fails the read when Spark decodes
-    it, rather than being coerced.
+    The declared schema is applied, never an inferred one. The types stored in
+    every data file are compared with it up front (Spark reads the footers in
+    parallel tasks), so a file that holds a column under another type fails
+    the read, whatever the order of the files, rather than being coerced.
     """
-    sample = first_data_file(spark, path)
-    if sample is not None:
-        check_stored_schema(spark.read.parquet(sample).schema, schema, path)
+    if first_data_file(spark, path) is not None:
+        try:
+            merged = spark.read.option("mergeSchema", True).parquet(path).schema
+        except (PySparkException, Py4JJavaError) as conflict:
+            if "CANNOT_MERGE_SCHEMAS" not in str(conflict):
+                raise
+            raise SchemaMismatch(f"{path}: its files store a column under different types") from conflict
+        check_stored_schema(merged, schema, path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
