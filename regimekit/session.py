@@ -3,8 +3,8 @@
 Run parameters come from the session so scheduled jobs can be driven by
 configuration alone:
 
-``spark.regimekit.asOf``      run date (ISO date), default 2026-12-15
-``spark.regimekit.runTs``     run timestamp (ISO, UTC), default 2026-12-15T06:00:00Z
+``spark.regimekit.asOf``      run date (ISO date), default ``REGIMEKIT_AS_OF``, else today in UTC
+``spark.regimekit.runTs``     run timestamp (ISO, UTC), default ``REGIMEKIT_RUN_TS``, else the clock
 ``spark.regimekit.warehouse`` folder of stored tables; by default a ``regimekit``
                         folder under the cluster's shared ``spark.checkpoint.dir``
 """
@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
-from regimekit.timeutil import parse_run_timestamp, run_date
+from regimekit.timeutil import parse_run_timestamp, run_date, run_timestamp
 
+# The run that the SQL statements of expected results are written for.
 DEFAULT_AS_OF = dt.date(2026, 12, 15)
 DEFAULT_RUN_TS = dt.datetime(2026, 12, 15, 6, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -57,13 +59,11 @@ def build_session(
 
 
 def run_parameters(spark: SparkSession) -> tuple[dt.date, dt.datetime]:
-    """The run date and run timestamp of this session."""
-    as_of = spark.conf.get("spark.regimekit.asOf", None)
-    run_ts = spark.conf.get("spark.regimekit.runTs", None)
-    return (
-        run_date(as_of) if as_of else DEFAULT_AS_OF,
-        parse_run_timestamp(run_ts) if run_ts else DEFAULT_RUN_TS,
-    )
+    """The run date and run timestamp: as configured, else those of the clock."""
+    as_of = spark.conf.get("spark.regimekit.asOf", None) or os.environ.get("REGIMEKIT_AS_OF")
+    run_ts = spark.conf.get("spark.regimekit.runTs", None) or os.environ.get("REGIMEKIT_RUN_TS")
+    stamp = parse_run_timestamp(run_ts) if run_ts else run_timestamp()
+    return run_date(as_of or stamp), stamp
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -23,6 +23,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.regimekit.asOf", "2026-12-15")
+        .config("spark.regimekit.runTs", "2026-12-15T06:00:00Z")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.regimekit.warehouse", os.path.join(scratch, "warehouse"))
         .getOrCreate()
