@@ -102,26 +102,26 @@ def ingest_landed_series(
 ) -> LoadResult:
     """Fetch every active series from the landed feed and replace the raw table.
 
-    With ``run_key``, steps this run already completed are not repeated: a
-    stored report is reused, and the raw table is replaced at most once.
+    With ``run_key``, a load that this run already completed is not repeated.
+    A report without its raw table is judged anew, since rows may have landed
+    since it was stored.
     """
     spark = fallback_raw.sparkSession
-    report = None
     if run_key is not None:
         report_path = store.run_version_path(AUDIT_LAYER, REPORT_TABLE, run_key)
-        if report_path is not None:
+        raw_path = store.run_version_path(RAW_LAYER, RAW_TABLE, run_key)
+        if report_path is not None and raw_path is not None:
+            store.register(AUDIT_LAYER, REPORT_TABLE, report_path)
+            store.register(RAW_LAYER, RAW_TABLE, raw_path)
             report = spark.read.parquet(report_path)
-            raw_path = store.run_version_path(RAW_LAYER, RAW_TABLE, run_key)
-            if raw_path is not None:
-                return LoadResult(True, spark.read.parquet(raw_path), report.drop("fred_series_id"))
-    if report is None:
-        judged = series_judgement(landed, config, as_of, rules)
-        report = store.publish(
-            judged.select("indicator_id", "status", "n_fetched", "n_kept", "fred_series_id"),
-            AUDIT_LAYER,
-            REPORT_TABLE,
-            run_key,
-        )
+            return LoadResult(True, spark.read.parquet(raw_path), report.drop("fred_series_id"))
+    judged = series_judgement(landed, config, as_of, rules)
+    report = store.publish(
+        judged.select("indicator_id", "status", "n_fetched", "n_kept", "fred_series_id"),
+        AUDIT_LAYER,
+        REPORT_TABLE,
+        run_key,
+    )
     batch = drop_missing_values(
         tag_rows(parse_landed_rows(landed), report, as_of, run_ts, rules)
     )

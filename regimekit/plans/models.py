@@ -34,6 +34,8 @@ def _stored_or_published(
     if run_key is not None:
         path = store.run_version_path(layer, name, run_key)
         if path is not None:
+            # The stopped attempt may have ended between write and registration.
+            store.register(layer, name, path)
             return store.spark.read.parquet(path)
     return store.publish(df_factory(), layer, name, run_key)
 

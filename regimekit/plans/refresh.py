@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from regimekit.operators.decisions import regime_decisions_sql
 from regimekit.plans.loader import INGEST_LANDED_SERIES_SQL, LoadResult, ingest_landed_series
-from regimekit.plans.models import publish_quality_report, rebuild_models, release_layers
+from regimekit.plans.models import QUALITY, publish_quality_report, rebuild_models, release_layers
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.sinks.store import TableStore
 from regimekit.timeutil import run_timestamp
@@ -63,12 +63,16 @@ def monthly_refresh(
     """Ingest, rebuild every layer, then run the data checks.
 
     ``until`` names the last step to run (``ingest``, ``models`` or
-    ``quality``), for partial runs. Calling again with the same run
-    parameters resumes: completed steps are read back, not redone.
+    ``quality``), for partial runs. Calling again with the same run parameters
+    resumes a run that stopped: completed steps are read back, not redone. After
+    a run that finished, the same parameters start a new one.
     """
     if until not in STEPS:
         raise ValueError(f"until must be one of {STEPS}")
-    key = run_key(as_of, run_ts)
+    key, finished = run_key(as_of, run_ts), 0
+    while store.run_version_path(*QUALITY, key) is not None:
+        finished += 1
+        key = f"{run_key(as_of, run_ts)}n{finished}"
     load = ingest_landed_series(
         store, landed, config, fallback_raw, as_of, run_ts, rules, run_key=key
     )

@@ -147,7 +147,7 @@ def test_restart_after_gold_only(spark):
     assert len([t for t in stopped.versions("raw", "fred_indicators") if t.endswith(key)]) == 1
 
 
-def test_restart_after_report_reuses_it(spark):
+def test_restart_after_report_judges_the_feed_anew(spark):
     from regimekit.operators.ingest import series_judgement
     from regimekit.plans.loader import AUDIT_LAYER, REPORT_TABLE
 
@@ -164,7 +164,7 @@ def test_restart_after_report_reuses_it(spark):
     )
     resumed = monthly_refresh(stopped, feed, cfg, old, price_rows, AS_OF, RUN_TS)
     assert diff_rows(resumed.decisions.collect(), expected.decisions.collect()) == []
-    assert len(stopped.versions(AUDIT_LAYER, REPORT_TABLE)) == 1
+    assert len(stopped.versions(AUDIT_LAYER, REPORT_TABLE)) == 2
     assert len(stopped.versions("raw", "fred_indicators")) == 1
 
 
