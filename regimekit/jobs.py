@@ -393,7 +393,8 @@ def failed_series_rows(spark: SparkSession, root: str) -> DataFrame:
 def ingest_lookback(spark: SparkSession, root: str) -> DataFrame:
     """Parsed landed rows inside the lookback window."""
     as_of, _ = run_parameters(spark)
-    return ingest_ops.ingest_lookback(ingest_ops.parse_landed_rows(_landed(spark, root)), as_of)
+    landed = ingest_ops.landed_in_lookback(_landed(spark, root), as_of)
+    return ingest_ops.ingest_lookback(ingest_ops.parse_landed_rows(landed), as_of)
 
 
 def tag_observations(spark: SparkSession, root: str) -> DataFrame:

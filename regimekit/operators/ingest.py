@@ -135,6 +135,17 @@ def _in_lookback(date_col, as_of: dt.date, rules: Rules):
     return date_col.between(F.date_sub(F.lit(as_of), rules.lookback_days), F.lit(as_of))
 
 
+def landed_in_lookback(landed: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Landed rows whose date text sorts within the lookback.
+
+    Valid dates are ISO text, which sorts as dates do, so this keeps every row
+    that ``ingest_lookback`` keeps, and unlike a filter on the parsed date it
+    reaches the Parquet scan.
+    """
+    first = as_of - dt.timedelta(days=rules.lookback_days)
+    return landed.where(F.col("observation_date").between(first.isoformat(), as_of.isoformat()))
+
+
 def ingest_lookback(parsed: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Parsed rows dated within ``lookback_days`` before ``as_of``, both ends inclusive."""
     return parsed.where(_in_lookback(F.col("observation_date"), as_of, rules))
