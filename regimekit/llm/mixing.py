@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from regimekit.llm.storage import stored
 
@@ -54,7 +55,7 @@ def source_rates(
     )
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def poisson_steps(rates: pd.Series) -> pd.Series:
     """For each mean, the cumulative Poisson probabilities of 0, 1, 2, ... up to certainty."""
 
