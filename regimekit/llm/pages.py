@@ -31,11 +31,11 @@ RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that stand on lines of their own; the first group also holds other blocks.
 CONTAINERS = {
-    "html", "body", "main", "article", "section", "div", "td", "th", "table", "tbody", "tr", "center", "blockquote",
+    "main", "article", "section", "div", "td", "th", "table", "tbody", "tr", "center", "blockquote",
     "details", "figure",
 }
 BLOCKS = CONTAINERS | {
-    "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "hr", "address", "figcaption",
+    "html", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "hr", "address", "figcaption",
     "caption", "thead", "tfoot", "summary", "nav", "header", "footer", "aside", "form", "fieldset", "menu", "dialog",
 }
 # Elements and names of classes, ids or roles that mark what is not part of an article.
