@@ -38,7 +38,7 @@ class CellTables:
         scale = np.linalg.norm(sample, axis=1).max(initial=1e-300)
         self.scale = scale
         points = self._lifted(sample)
-        some = points[:: max(1, len(points) // 200)]
+        some = self._asked(sample[:: max(1, len(points) // 200)])
         apart = np.sqrt(np.maximum(((some[:, None] - points[None]) ** 2).sum(-1), 0)) if len(points) else np.ones((1, 1))
         apart.sort(axis=1)
         # The sample's neighbour of the same relative rank; further away than
@@ -64,6 +64,12 @@ class CellTables:
         unit = vectors / self.scale
         return np.hstack([unit, np.sqrt(np.maximum(1 - (unit**2).sum(1, keepdims=True), 0))])
 
+    @staticmethod
+    def _asked(queries: np.ndarray) -> np.ndarray:
+        """Queries at unit length, on the sphere that the lifted vectors lie on."""
+        unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        return np.hstack([unit, np.zeros((len(unit), 1))])
+
     def _projected(self, points: np.ndarray, table: int, depth: int) -> np.ndarray:
         return (points @ self.directions[table, :depth].T + self.shifts[table, :depth]) / self.width
 
@@ -84,8 +90,7 @@ class CellTables:
 
     def probes(self, queries: np.ndarray, success: float, most: int = 512) -> Iterator[tuple[int, int, np.ndarray]]:
         """(query, table, cell keys) in the order of estimated success."""
-        unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-        points = np.hstack([unit, np.zeros((len(unit), 1))])
+        points = self._asked(queries)
         steps = np.array([-1, 0, 1])
         for t in range(len(self.shifts)):
             at = self._projected(points, t, self.depth)
