@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 CHUNK_BITS = 10  # chunks are about 2**10 bytes long
-KEPT_RUNS = 400_000
-KEPT_CHUNKS = 20_000
+KEPT_RUNS = 150_000
+KEPT_CHUNKS = 10_000
 
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 

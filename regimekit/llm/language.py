@@ -23,7 +23,7 @@ from regimekit.llm.words import WINDOW, hash_window, windows
 UNDETERMINED = "und"
 UNIT = 24  # bytes read in one go; a longer word is read in parts
 HIDDEN = 16
-KNOWN_WORDS = 1_000_000  # words whose reading a worker keeps (24 bytes each)
+KNOWN_WORDS = 400_000  # words whose reading a worker keeps (24 bytes each)
 _LETTER = re.compile(r"[^\W\d_]")
 
 
