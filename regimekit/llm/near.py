@@ -10,8 +10,11 @@ The join runs in four steps, each on less data than the one before:
 3. Groups that share a prefix shingle are linked through one leader per
    shingle, so a family of thousands of copies needs thousands of checks, not
    millions. The members are verified on their whole sets.
-4. Pairs of groups that are still apart are filtered by sizes and by shingles
-   of their own, expanded to members and verified as well. No link is lost.
+4. Pairs of groups that are still apart are filtered, expanded to members and
+   verified as well. No link is lost.
+
+The filter knows a lower bound of the shingles in which two sets differ: those
+of their own, plus the bits in which the parity bitmaps of the others differ.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ from regimekit.llm.storage import stored
 from regimekit.llm.words import hashed_words, mixed
 
 
+BITMAP = 8  # longs in the bitmap of a set
+
+
 def _set_of(words: np.ndarray, width: int) -> np.ndarray:
     """The sorted distinct hashes of all runs of ``width`` words (of all words, if fewer)."""
     if not len(words):
@@ -39,53 +45,68 @@ def _set_of(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(h.view(np.int64))
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """The bitmap of a set: bit i tells whether an odd number of hashes ends in i."""
+    counts = np.bincount(shingles & (64 * BITMAP - 1), minlength=64 * BITMAP)
+    return np.packbits(counts & 1, bitorder="little").view("<i8")
+
+
 def shingle_sets(documents: DataFrame, width: int, share: float = 1.0) -> DataFrame:
-    """``doc_id, n_shingles, signature, shingles`` of every whole text.
+    """``doc_id, n_shingles, signature, bits, shingles`` of every whole text.
 
     ``signature`` is equal for equal sets. ``shingles`` holds the hashes in the
-    lowest ``share`` of the hash range, ascending. A null or blank text has an
-    empty set.
+    lowest ``share`` of the hash range, ascending; ``bits`` is the bitmap of
+    all. A null or blank text has an empty set.
     """
     below = int(share * 2**64) - 2**63
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, signatures, kept = [], [], []
+            sizes, signatures, bits, kept = [], [], [], []
             for words in hashed_words(batch.column("text").to_pylist()):
                 found = _set_of(words, width)
                 sizes.append(len(found))
                 signatures.append(int(mixed(found.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)))
+                bits.append(_parities(found))
                 kept.append(found if share >= 1 else found[: np.searchsorted(found, below)])
             offsets = np.cumsum([0, *map(len, kept)], dtype=np.int32)
             values = np.concatenate(kept) if kept else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                    pa.array(bits, pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
                 ],
-                names=["doc_id", "n_shingles", "signature", "shingles"],
+                names=["doc_id", "n_shingles", "signature", "bits", "shingles"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, signature long, shingles array<long>"
+        run, "doc_id long, n_shingles long, signature long, bits array<long>, shingles array<long>"
     )
 
 
-def _own(holders: DataFrame, key: str) -> DataFrame:
-    """``key, own``: how many of a holder's shingles no other holder has."""
+def _own(sets: DataFrame) -> DataFrame:
+    """``signature, own, own_bits``: how many of a set's shingles no other set has, and their bitmap."""
+    bits = [
+        F.bit_xor(F.expr(f"if((shiftright(shingle, 6) & {BITMAP - 1}) = {i}, shiftleft(1L, cast(shingle & 63 as int)), 0L)"))
+        for i in range(BITMAP)
+    ]
     return (
-        holders.select(key, F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.min(key).alias(key), F.max(key).alias("other"))
-        .filter(F.col(key) == F.col("other"))
-        .groupBy(key).agg(F.count("*").alias("own"))
+        sets.select("signature", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.min("signature").alias("signature"), F.max("signature").alias("other"))
+        .filter("signature = other")
+        .groupBy("signature").agg(F.count("*").alias("own"), F.array(*bits).alias("own_bits"))
     )
 
 
 def _may_link(percent: int, a: str, b: str) -> Column:
-    """Whether two sets can link, given only their sizes and the shingles of their own."""
-    shared = F.least(F.expr(f"{a}.n_shingles - {a}.own"), F.expr(f"{b}.n_shingles - {b}.own"))
-    union = F.expr(f"{a}.n_shingles + {b}.n_shingles") - shared
-    return 100 * shared >= percent * union
+    """Whether two sets can link, given sizes, numbers of own shingles and bitmaps of the others.
+
+    A null bitmap stands for a group of several sets and rules nothing out.
+    """
+    sizes = F.expr(f"abs({a}.n_shingles - {a}.own - {b}.n_shingles + {b}.own)")
+    bits = F.expr(" + ".join(f"bit_count({a}.bits[{i}] ^ {b}.bits[{i}])" for i in range(BITMAP)))
+    differ = F.expr(f"{a}.own + {b}.own") + F.greatest(sizes, bits)
+    return (100 - percent) * F.expr(f"{a}.n_shingles + {b}.n_shingles") >= (100 + percent) * differ
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -110,10 +131,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     no part; an empty table gives no rows.
     """
     apart = 100 - percent
-    profile = stored(shingle_sets(documents, width, 0).drop("shingles"), "profile")
+    profile = stored(shingle_sets(documents, width, 0).drop("bits", "shingles"), "profile")
     # A share of the hash range wide enough that a text of its own shows more
     # shingles of its own within it than a link allows in all.
-    own = _own(shingle_sets(documents, width, min(1.0, 0.1 + apart / 100)), "signature")
+    own = _own(shingle_sets(documents, width, min(1.0, 0.1 + apart / 100)))
     same = profile.filter("n_shingles > 0").groupBy("signature").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")
     )
@@ -126,23 +147,30 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         shingle_sets(documents.join(crowded, "doc_id", "left_semi"), width).filter("n_shingles > 0"), "sets"
     )
     prefix = F.expr(f"slice(shingles, 1, cast(n_shingles * {apart} div 100 as int) + 1)")
+    others = F.array(*[F.expr(f"bits[{i}] ^ coalesce(own_bits[{i}], 0L)") for i in range(BITMAP)])
     members = stored(
-        sets.join(_own(sets, "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("own", F.lit(0)).alias("own"), prefix.alias("prefix"))
+        sets.join(_own(sets), "signature", "left")
+        .select(
+            "doc_id", "n_shingles", F.coalesce("own", F.lit(0)).alias("own"), others.alias("bits"),
+            prefix.alias("prefix"),
+        )
         .filter(f"100 * own <= {apart} * n_shingles"),
         "members",
     )
     groups = stored(
-        members.groupBy("n_shingles", "prefix").agg(F.min("doc_id").alias("group"), F.min("own").alias("own")),
+        members.groupBy("n_shingles", "prefix").agg(
+            F.min("doc_id").alias("group"), F.min("own").alias("own"),
+            F.when(F.count("*") == 1, F.max("bits")).alias("bits"),
+        ),
         "groups",
     )
     grouped = stored(
-        members.join(groups.drop("own"), ["n_shingles", "prefix"]).drop("prefix"), "grouped"
+        members.join(groups.drop("own", "bits"), ["n_shingles", "prefix"]).drop("prefix"), "grouped"
     )
 
-    keys = groups.select("group", "n_shingles", "own", F.explode("prefix").alias("key"))
+    keys = groups.select("group", "n_shingles", "own", "bits", F.explode("prefix").alias("key"))
     leaders = keys.groupBy("key").agg(
-        F.min_by(F.struct("group", "n_shingles", "own"), F.struct("own", "group")).alias("lead"),
+        F.min_by(F.struct("group", "n_shingles", "own", "bits"), F.struct("own", "group")).alias("lead"),
         F.count("*").alias("n"),
     ).filter("n > 1").select("key", "lead.*")
     stars = (
@@ -172,7 +200,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         .union(extent.filter("low <> high").select(F.col("group").alias("one"), F.col("group").alias("two")))
         .distinct()
     )
-    member = placed.select(F.struct("doc_id", "n_shingles", "own", "component").alias("m"), "group")
+    member = placed.select(F.struct("doc_id", "n_shingles", "own", "bits", "component").alias("m"), "group")
     expanded = (
         pairs.join(member.select(F.col("group").alias("one"), F.col("m").alias("x")), "one")
         .join(member.select(F.col("group").alias("two"), F.col("m").alias("y")), "two")
