@@ -87,7 +87,7 @@ def shingle_sets(documents: DataFrame, width: int, share: float = 1.0) -> DataFr
 def _own(sets: DataFrame) -> DataFrame:
     """``signature, own, own_bits``: how many of a set's shingles no other set has, and their bitmap."""
     bits = [
-        F.bit_xor(F.expr(f"if((shiftright(shingle, 6) & {BITMAP - 1}) = {i}, shiftleft(1L, cast(shingle & 63 as int)), 0L)"))
+        F.bit_xor(F.expr(f"if((shiftright(shingle, 6) & {BITMAP - 1}) = {i}, 1L << cast(shingle & 63 as int), 0L)"))
         for i in range(BITMAP)
     ]
     return (
@@ -101,10 +101,13 @@ def _own(sets: DataFrame) -> DataFrame:
 def _may_link(percent: int, a: str, b: str) -> Column:
     """Whether two sets can link, given sizes, numbers of own shingles and bitmaps of the others.
 
-    A null bitmap stands for a group of several sets and rules nothing out.
+    A group has the bits set in ``every`` of its sets and those set in ``some``;
+    a bit counts if all sets of one group have it and none of the other's.
     """
     sizes = F.expr(f"abs({a}.n_shingles - {a}.own - {b}.n_shingles + {b}.own)")
-    bits = F.expr(" + ".join(f"bit_count({a}.bits[{i}] ^ {b}.bits[{i}])" for i in range(BITMAP)))
+    bits = F.expr(" + ".join(
+        f"bit_count(({a}.every[{i}] & ~{b}.some[{i}]) | ({b}.every[{i}] & ~{a}.some[{i}]))" for i in range(BITMAP)
+    ))
     differ = F.expr(f"{a}.own + {b}.own") + F.greatest(sizes, bits)
     return (100 - percent) * F.expr(f"{a}.n_shingles + {b}.n_shingles") >= (100 + percent) * differ
 
@@ -160,17 +163,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     groups = stored(
         members.groupBy("n_shingles", "prefix").agg(
             F.min("doc_id").alias("group"), F.min("own").alias("own"),
-            F.when(F.count("*") == 1, F.max("bits")).alias("bits"),
+            F.array(*[F.bit_and(F.col("bits")[i]) for i in range(BITMAP)]).alias("every"),
+            F.array(*[F.bit_or(F.col("bits")[i]) for i in range(BITMAP)]).alias("some"),
         ),
         "groups",
     )
     grouped = stored(
-        members.join(groups.drop("own", "bits"), ["n_shingles", "prefix"]).drop("prefix"), "grouped"
+        members.join(groups.drop("own", "every", "some"), ["n_shingles", "prefix"]).drop("prefix"), "grouped"
     )
 
-    keys = groups.select("group", "n_shingles", "own", "bits", F.explode("prefix").alias("key"))
+    keys = groups.select("group", "n_shingles", "own", "every", "some", F.explode("prefix").alias("key"))
     leaders = keys.groupBy("key").agg(
-        F.min_by(F.struct("group", "n_shingles", "own", "bits"), F.struct("own", "group")).alias("lead"),
+        F.min_by(F.struct("group", "n_shingles", "own", "every", "some"), F.struct("own", "group")).alias("lead"),
         F.count("*").alias("n"),
     ).filter("n > 1").select("key", "lead.*")
     stars = (
@@ -200,7 +204,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         .union(extent.filter("low <> high").select(F.col("group").alias("one"), F.col("group").alias("two")))
         .distinct()
     )
-    member = placed.select(F.struct("doc_id", "n_shingles", "own", "bits", "component").alias("m"), "group")
+    bitmap = F.col("bits")
+    member = placed.select(
+        F.struct("doc_id", "n_shingles", "own", bitmap.alias("every"), bitmap.alias("some"), "component").alias("m"),
+        "group",
+    )
     expanded = (
         pairs.join(member.select(F.col("group").alias("one"), F.col("m").alias("x")), "one")
         .join(member.select(F.col("group").alias("two"), F.col("m").alias("y")), "two")
