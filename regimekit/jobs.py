@@ -18,13 +18,14 @@ from regimekit.operators import decisions as decision_ops
 from regimekit.operators import gold as gold_ops
 from regimekit.operators import ingest as ingest_ops
 from regimekit.operators import monitoring as monitoring_ops
+from regimekit.operators import prices as price_ops
 from regimekit.operators import quality as quality_ops
 from regimekit.operators import scoring as scoring_ops
 from regimekit.operators import signals as signal_ops
 from regimekit.plans import loader, models, refresh, seed
 from regimekit.rules import DEFAULT_RULES
 from regimekit.session import run_parameters, warehouse_root
-from regimekit.sinks.store import TableStore, publish_view
+from regimekit.sinks.store import TableStore, new_token, publish_view
 from regimekit.sources.raw import scan_raw, table_path
 
 
@@ -337,6 +338,11 @@ def series_freshness(spark: SparkSession, root: str) -> DataFrame:
     return monitoring_ops.series_freshness(_clean(spark, root), _config(spark, root), as_of)
 
 
+def price_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per active ticker and month: closing price and return on the month before."""
+    return price_ops.price_returns(clean_ops.clean_prices(_prices(spark, root)), _tickers(spark, root))
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -457,6 +463,64 @@ def full_refresh_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the landed batch into the raw table; series and days outside it keep their rows."""
+    as_of, run_ts = run_parameters(spark)
+    store = store_for(spark, root, "incremental_load")
+    return loader.ingest_landed_series(
+        store, _landed(spark, root), _config(spark, root), _observations(spark, root),
+        as_of, run_ts, merge=True,
+    ).raw
+
+
+# ---------------------------------------------------------------- steps on one warehouse
+
+
+def _load_step(spark, root, store):
+    as_of, run_ts = run_parameters(spark)
+    return loader.ingest_landed_series(
+        store, _landed(spark, root), _config(spark, root), _observations(spark, root), as_of, run_ts
+    ).report
+
+
+def _rebuild_step(spark, root, store):
+    as_of, run_ts = run_parameters(spark)
+    raw = loader.current_raw(store, _observations(spark, root))
+    return models.rebuild_models(
+        store, raw, _config(spark, root), _prices(spark, root), as_of, run_ts
+    )["decisions"]
+
+
+def _read_step(store):
+    decided = store.read(*models.DECISIONS)
+    if decided is None:
+        raise LookupError("no decisions are stored yet: rebuild the models first")
+    return decision_ops.latest_decisions(decided, 3)
+
+
+def load_feed(spark: SparkSession, root: str) -> DataFrame:
+    """First step on the shared warehouse: load the feed; returns the ingest report."""
+    return _load_step(spark, root, store_for(spark, root, "shared"))
+
+
+def rebuild_from_store(spark: SparkSession, root: str) -> DataFrame:
+    """Second step: rebuild all layers from the shared warehouse's raw table."""
+    return _rebuild_step(spark, root, store_for(spark, root, "shared"))
+
+
+def stored_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Third step: the three newest decisions stored in the shared warehouse."""
+    return _read_step(store_for(spark, root, "shared"))
+
+
+def refresh_in_steps(spark: SparkSession, root: str) -> DataFrame:
+    """All three steps, one after another, on a new warehouse of their own."""
+    store = store_for(spark, root, f"steps-{new_token()}")
+    _load_step(spark, root, store)
+    _rebuild_step(spark, root, store)
+    return _read_step(store)
+
+
 # ---------------------------------------------------------------- pipelines
 
 

@@ -14,6 +14,7 @@ from regimekit.operators import (
     gold,
     ingest,
     monitoring,
+    prices,
     quality,
     scoring,
     signals,
@@ -86,7 +87,10 @@ def oracle_queries() -> dict[str, str]:
         "stream_ingest_landed": loader.INGEST_LANDED_SERIES_SQL,
         "series_freshness": monitoring.SERIES_FRESHNESS_SQL,
         "regime_transitions": monitoring.REGIME_TRANSITIONS_SQL,
+        "price_returns": prices.PRICE_RETURNS_SQL,
+        "incremental_load": loader.INCREMENTAL_LOAD_SQL,
+        "refresh_in_steps": refresh.REFRESH_IN_STEPS_SQL,
     }
 
 
-ORDERED_RESULTS = frozenset({"signals_ordered", "newest_first", "latest_decisions"})
+ORDERED_RESULTS = frozenset({"signals_ordered", "newest_first", "latest_decisions", "refresh_in_steps"})

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regimekit.functions.text import normalise_id
 from regimekit.operators.ingest import (
     drop_missing_values,
     parse_landed_rows,
@@ -56,6 +57,20 @@ SELECT EXISTS (SELECT 1 FROM ({judgement_sql(DEFAULT_AS_OF_SQL)}) AS j WHERE j.s
 """
 
 
+# The batch, and the rows of the raw table that it does not replace.
+INCREMENTAL_LOAD_SQL = f"""
+WITH batch AS ({batch_sql(DEFAULT_AS_OF_SQL, DEFAULT_RUN_TS_SQL)})
+SELECT * FROM batch
+UNION ALL
+SELECT indicator_id, observation_date, value, loaded_at, source FROM fred_indicators AS f
+WHERE NOT EXISTS (
+  SELECT 1 FROM batch AS b
+  WHERE b.observation_date = f.observation_date
+    AND upper(trim(b.indicator_id, ' ')) IS NOT DISTINCT FROM upper(trim(f.indicator_id, ' '))
+)
+"""
+
+
 @dataclass
 class LoadResult:
     """Outcome of a load: whether the raw table was replaced, it, and the report."""
@@ -72,6 +87,20 @@ def current_raw(store: TableStore, fallback: DataFrame) -> DataFrame:
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in OBSERVATIONS.fields])
 
 
+def merged(raw: DataFrame, batch: DataFrame) -> DataFrame:
+    """``batch`` and the rows of ``raw`` for which it has no row of that series and date.
+
+    Series compare by normalised id, NULL ids as one series. Rows of ``raw``
+    without a date always stay. All rows keep their ids as they came.
+    """
+    landed = batch.select(
+        normalise_id(F.col("indicator_id")).alias("series"), F.col("observation_date").alias("day")
+    ).distinct()
+    same = normalise_id(F.col("indicator_id")).eqNullSafe(F.col("series"))
+    kept = raw.join(landed, same & (F.col("observation_date") == F.col("day")), "left_anti")
+    return batch.unionByName(kept.select(*batch.columns))
+
+
 def full_refresh_load(
     store: TableStore,
     batch: DataFrame,
@@ -99,9 +128,12 @@ def ingest_landed_series(
     run_ts: dt.datetime,
     rules: Rules = DEFAULT_RULES,
     run_key: str | None = None,
+    merge: bool = False,
 ) -> LoadResult:
     """Fetch every active series from the landed feed and replace the raw table.
 
+    With ``merge``, rows that the batch does not replace stay in the raw table.
+
     With ``run_key``, a load that this run already completed is not repeated.
     A report without its raw table is judged anew, since rows may have landed
     since it was stored.
@@ -125,5 +157,7 @@ def ingest_landed_series(
     batch = drop_missing_values(
         tag_rows(parse_landed_rows(landed), report, as_of, run_ts, rules)
     )
+    if merge:
+        batch = merged(current_raw(store, fallback_raw), batch)
     result = full_refresh_load(store, batch, report, fallback_raw, run_key)
     return LoadResult(result.replaced, result.raw, report.drop("fred_series_id"))

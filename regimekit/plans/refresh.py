@@ -30,6 +30,12 @@ WITH refreshed_raw AS ({INGEST_LANDED_SERIES_SQL})
 {regime_decisions_sql("refreshed_raw")}
 """
 
+# The newest decisions after a load and a rebuild on one warehouse.
+REFRESH_IN_STEPS_SQL = f"""
+SELECT month, regime, confidence, rationale FROM ({MONTHLY_REFRESH_SQL}) AS decided
+ORDER BY month DESC LIMIT 3
+"""
+
 
 def run_key(as_of: dt.date, run_ts: dt.datetime) -> str:
     """Key of a run, carried by every version it stores."""
