@@ -149,8 +149,11 @@ def quarantined_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_bronze_view(spark: SparkSession, root: str) -> DataFrame:
-    """Register the bronze observations as ``bronze_stg_fred_indicators`` and read it back."""
-    return publish_view(_clean(spark, root), "bronze", "stg_fred_indicators")
+    """Define the bronze observations as view ``bronze.stg_fred_indicators`` and read it back."""
+    _observations(spark, root)  # fails if a file has columns of other types
+    raw = f"parquet.`{table_path(root, 'fred_indicators')}`"
+    store = store_for(spark, root, "publish_view")
+    return store.define_view("bronze", "stg_fred_indicators", clean_ops.CLEAN_INDICATORS_VIEW.format(raw=raw))
 
 
 def approx_indicator_coverage(spark: SparkSession, root: str) -> DataFrame:

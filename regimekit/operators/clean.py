@@ -28,6 +28,13 @@ WHERE observation_date IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
 
 CLEAN_INDICATORS_SQL = clean_indicators_sql()
 
+# Spark SQL of the bronze observations, for a view that the catalog keeps.
+CLEAN_INDICATORS_VIEW = """
+SELECT upper(btrim(indicator_id, ' ')) AS indicator_id, observation_date, value, loaded_at, source
+FROM {raw}
+WHERE observation_date IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+"""
+
 QUARANTINED_OBSERVATIONS_SQL = """
 SELECT indicator_id, observation_date, value, loaded_at, source,
        CASE WHEN observation_date IS NULL THEN 'null_date'

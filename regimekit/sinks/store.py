@@ -97,6 +97,16 @@ class TableStore:
         else:
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
 
+    def define_view(self, layer: str, name: str, query: str) -> DataFrame:
+        """Define catalog view ``layer.name`` as ``query``, in place of an earlier definition.
+
+        Nothing is stored. Each read lists the files of the query's tables
+        anew, so it sees rows that arrived since.
+        """
+        self.ensure_layer(layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {query}")
+        return self.spark.table(f"`{layer}`.`{name}`")
+
     def publish(
         self,
         df: DataFrame,

@@ -49,3 +49,11 @@ def test_returns_do_not_bridge_gaps(spark):
     tickers = spark.createDataFrame([("X", True), ("X", True), ("Y", False), (None, True)], "ticker string, is_active boolean")
     got = {r.month.month: (r.month_close, r.return_pct) for r in price_returns(clean, tickers).collect()}
     assert got == {1: (100.0, None), 2: (110.0, pytest.approx(10.0)), 4: (55.0, None)}
+
+
+def test_bronze_view_shows_rows_that_arrive_later(spark, tmp_path):
+    path = str(tmp_path / "fred_indicators.parquet")
+    observations(spark, [(" a ", day(1, 1), 1.0), ("B", None, 2.0)]).write.parquet(path)
+    assert [r.indicator_id for r in jobs.publish_bronze_view(spark, str(tmp_path)).collect()] == ["A"]
+    observations(spark, [("c", day(1, 2), 3.0)]).write.mode("append").parquet(path)
+    assert sorted(r.indicator_id for r in spark.table("bronze.stg_fred_indicators").collect()) == ["A", "C"]
