@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
-def exact_mean(value: Column, decimals: int = 6) -> Column:
-    """Aggregate: the mean of ``value``, independent of row order and partitioning.
+def exact_sum(value: Column, decimals: int = 6) -> Column:
+    """Aggregate: the sum of ``value``, independent of row order and partitioning.
 
     Fixed-point summation: a value written with at most ``decimals`` decimals
     is the double nearest to a whole number of units of ``10**-decimals``, and
-    whole numbers add exactly and in any order as longs. So the mean of such values is the same
+    whole numbers add exactly and in any order as longs. So the sum of such values is the same
     on every run and every cluster layout, where a plain double sum depends on
     the order in which partial sums arrive. Values off that grid (more
     decimals, tiny values) and values too large for it are summed as doubles;
     a group whose long sum would overflow falls back to a plain double sum.
     Both sums are primitive, so the aggregate stays as cheap as ``avg``.
-    NULLs are ignored.
+    NULLs are ignored; without any value the sum is 0. Sums of sums stay exact.
     """
     unit = float(10**decimals)
     scaled = value * F.lit(unit)
@@ -28,11 +28,15 @@ def exact_mean(value: Column, decimals: int = 6) -> Column:
     exact = F.try_sum(units)
     rest = F.sum(F.when(units.isNull(), value))
     overflowed = exact.isNull() & (F.count(units) > 0)
-    total = F.when(overflowed, F.sum(value)).otherwise(
+    return F.when(overflowed, F.sum(value)).otherwise(
         F.coalesce(exact.cast("double") / F.lit(unit), F.lit(0.0))
         + F.coalesce(rest, F.lit(0.0))
     )
-    return total / F.count(value)
+
+
+def exact_mean(value: Column, decimals: int = 6) -> Column:
+    """Aggregate: the mean of ``value`` by ``exact_sum``; NULLs are ignored."""
+    return exact_sum(value, decimals) / F.count(value)
 
 
 def decimal_mean(value: Column, scale: int = 15) -> Column:

@@ -16,6 +16,7 @@ from regimekit.operators import clean as clean_ops
 from regimekit.operators import config as config_ops
 from regimekit.operators import decisions as decision_ops
 from regimekit.operators import gold as gold_ops
+from regimekit.operators import history as history_ops
 from regimekit.operators import ingest as ingest_ops
 from regimekit.operators import monitoring as monitoring_ops
 from regimekit.operators import prices as price_ops
@@ -346,6 +347,25 @@ def price_returns(spark: SparkSession, root: str) -> DataFrame:
     return price_ops.price_returns(clean_ops.clean_prices(_prices(spark, root)), _tickers(spark, root))
 
 
+def point_in_time_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every past monthly decision as its own run saw it, beside what today's data gives."""
+    as_of, _ = run_parameters(spark)
+    return history_ops.point_in_time_decisions(_clean(spark, root), _config(spark, root), as_of)
+
+
+def regime_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per regime and asset class: returns in the month after each point-in-time decision."""
+    return history_ops.regime_backtest(
+        point_in_time_decisions(spark, root), price_returns(spark, root), _tickers(spark, root)
+    )
+
+
+def decision_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Per decided month and scored series: its share in the score, loads and sources."""
+    as_of, _ = run_parameters(spark)
+    return history_ops.decision_lineage(_clean(spark, root), _config(spark, root), as_of)
+
+
 # ---------------------------------------------------------------- checks
 
 

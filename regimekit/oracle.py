@@ -12,6 +12,7 @@ from regimekit.operators import (
     config,
     decisions,
     gold,
+    history,
     ingest,
     monitoring,
     prices,
@@ -88,6 +89,9 @@ def oracle_queries() -> dict[str, str]:
         "series_freshness": monitoring.SERIES_FRESHNESS_SQL,
         "regime_transitions": monitoring.REGIME_TRANSITIONS_SQL,
         "price_returns": prices.PRICE_RETURNS_SQL,
+        "point_in_time_decisions": history.POINT_IN_TIME_DECISIONS_SQL,
+        "regime_backtest": history.REGIME_BACKTEST_SQL,
+        "decision_lineage": history.DECISION_LINEAGE_SQL,
         "incremental_load": loader.INCREMENTAL_LOAD_SQL,
         "refresh_in_steps": refresh.REFRESH_IN_STEPS_SQL,
     }
