@@ -10,8 +10,9 @@ The join runs in four steps, each on less data than the one before:
 3. Groups that share a prefix shingle are linked through one leader per
    shingle, so a family of thousands of copies needs thousands of checks, not
    millions. The members are verified on their whole sets.
-4. Pairs of groups that are still apart are filtered, expanded to members and
-   verified as well. No link is lost.
+4. Pairs of groups that are still apart are filtered and expanded, first to
+   the members of one group that can link with the other group at all, then to
+   pairs of members, and verified as well. No link is lost.
 
 The filter knows a lower bound of the shingles in which two sets differ: those
 of their own, plus the bits in which the parity bitmaps of the others differ.
@@ -209,8 +210,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         F.struct("doc_id", "n_shingles", "own", bitmap.alias("every"), bitmap.alias("some"), "component").alias("m"),
         "group",
     )
+    bounds = groups.join(extent, "group").select(
+        F.col("group").alias("two"), F.struct("n_shingles", "own", "every", "some", "low", "high").alias("g")
+    )
     expanded = (
-        pairs.join(member.select(F.col("group").alias("one"), F.col("m").alias("x")), "one")
+        pairs.join(bounds, "two")
+        .join(member.select(F.col("group").alias("one"), F.col("m").alias("x")), "one")
+        .filter(F.expr("x.component <> g.low or x.component <> g.high") & _may_link(percent, "x", "g"))
         .join(member.select(F.col("group").alias("two"), F.col("m").alias("y")), "two")
         .filter(F.expr("x.component <> y.component") & _may_link(percent, "x", "y"))
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
