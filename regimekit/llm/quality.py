@@ -69,9 +69,13 @@ def fit_ftrl(
     return weights(slice(None))
 
 
-def _sampled(labelled: DataFrame, sample: int) -> list[tuple[np.ndarray, int]]:
-    """Features and label of at most about ``sample`` documents per label, in hashed order."""
-    counts = dict(labelled.groupBy("label").count().collect())
+def _sampled(texts: DataFrame, labels: DataFrame, sample: int) -> list[tuple[np.ndarray, int]]:
+    """Features and label of at most about ``sample`` documents per label, in hashed order.
+
+    Only ids meet all labels; the texts meet the few chosen ones, which are broadcast.
+    """
+    ids = texts.select("doc_id")
+    counts = dict(labels.join(ids, "doc_id").groupBy("label").count().collect())
     share = F.lit(0.0)
     for label, count in counts.items():
         share = F.when(F.col("label") == label, min(1.0, sample / count)).otherwise(share)
@@ -89,8 +93,9 @@ def _sampled(labelled: DataFrame, sample: int) -> list[tuple[np.ndarray, int]]:
                 names=["at", "label", "found"],
             )
 
+    chosen = labels.withColumn("at", order).filter(F.col("at") < share).join(ids, "doc_id", "left_semi")
     rows = (
-        labelled.withColumn("at", order).filter(F.col("at") < share).select("at", "label", "text")
+        texts.join(F.broadcast(chosen), "doc_id").select("at", "label", "text")
         .mapInArrow(run, "at double, label int, found array<int>").toArrow().sort_by("at")
     )
     return [(f.values.to_numpy(), y.as_py()) for f, y in zip(rows["found"], rows["label"])]
@@ -104,12 +109,10 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn: Column, sampl
     about ``sample`` of each label. ``score`` is the probability of quality 1;
     a null or empty text gets that of a text without words.
     """
-    labelled = (
-        documents.filter(learn).select("doc_id", "text")
-        .join(labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label")), "doc_id")
-    )
+    texts = documents.filter(learn).select("doc_id", "text")
+    marks = labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label"))
     weights = documents.sparkSession.sparkContext.broadcast(
-        fit_ftrl(_sampled(labelled, sample)).astype(np.float32)
+        fit_ftrl(_sampled(texts, marks, sample)).astype(np.float32)
     )
 
     @F.pandas_udf("double")
