@@ -24,6 +24,7 @@ TABLES = 2
 SUCCESS = 0.75  # estimated chance per table to visit the cell of a near vector
 SAMPLE = 4000  # vectors that the cell size is fitted on
 CELL = 4096  # vectors that a cell holds on average, seen from a vector in it
+PROBES = 512  # cells that a query visits in a table on average, at most
 BLOCK = 1024  # vectors compared at once
 
 _phi = np.vectorize(lambda x: 0.5 * (1 + erf(x / 2**0.5)), otypes=[float])
@@ -32,9 +33,15 @@ _NORMAL = _phi(_GRID)
 
 
 class CellTables:
-    """The random projections of all tables, with cells fitted to a sample of unit-ball vectors."""
+    """The random projections of all tables, with cells fitted to a sample of unit-ball vectors.
 
-    def __init__(self, sample: np.ndarray, total: int, near: int, tables: int = TABLES, seed: int = 8):
+    Cells shrink to the wanted size only while a query still reaches ``success``
+    in about ``PROBES`` of them. Beyond that they grow with the number of vectors.
+    """
+
+    def __init__(
+        self, sample: np.ndarray, total: int, near: int, tables: int = TABLES, success: float = SUCCESS, seed: int = 8
+    ):
         scale = np.linalg.norm(sample, axis=1).max(initial=1e-300)
         self.scale = scale
         points = self._lifted(sample)
@@ -50,14 +57,18 @@ class CellTables:
         most = 16
         self.directions = rng.normal(size=(tables, most, points.shape[1]))
         self.shifts = rng.uniform(0, self.width, size=(tables, most))
-        # As many projections as leave cells of the wanted size.
-        self.depth = most
-        for depth in range(1, most):
-            cells = np.floor(self._projected(points, 0, depth)).astype(int)
+        # As many projections as leave cells of the wanted size, or as queries can follow.
+        self.success, self.depth = success, 1
+        pairs = max(len(points) * (len(points) - 1), 1)
+        while self.depth < most:
+            cells = np.floor(self._projected(points, 0, self.depth)).astype(int)
             sizes = np.unique(cells, axis=0, return_counts=True)[1]
-            if (sizes**2).sum() / max(len(points), 1) ** 2 * total <= CELL:
-                self.depth = depth
+            if (sizes * (sizes - 1)).sum() / pairs * total <= CELL:
                 break
+            at = self._projected(some, 0, self.depth + 1)
+            if np.mean([min(len(moves), 4 * PROBES) for moves in self._moves(at, 4 * PROBES)]) > PROBES:
+                break
+            self.depth += 1
 
     def _lifted(self, vectors: np.ndarray) -> np.ndarray:
         """Vectors with one more component that makes them equally long: nearest is then largest product."""
@@ -88,28 +99,44 @@ class CellTables:
             [self._keys(np.floor(self._projected(points, t, self.depth)).astype(np.int64)) for t in range(len(self.shifts))], 1
         )
 
-    def probes(self, queries: np.ndarray, success: float, most: int = 512) -> Iterator[tuple[int, int, np.ndarray]]:
+    def _moves(self, at: np.ndarray, most: int | None = None) -> Iterator[np.ndarray]:
+        """For each projected query the steps to the likeliest cells, as many as reach the wanted success.
+
+        With ``most``, a query that needs more cells than that gets only so many.
+        """
+        steps = np.arange(-2, 3)
+        # Chance that a vector at the fitted radius lies so many cells below or above.
+        edges = (np.arange(-2, 4) - (at - np.floor(at))[..., None]) * self.width / self.radius
+        chances = np.diff(np.interp(edges, _GRID, _NORMAL), axis=-1)
+
+        def likeliest(chance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+            best, moves = np.ones((len(chance), 1)), np.zeros((len(chance), 1, 0), np.int64)
+            for i in range(chance.shape[1]):  # the best combinations extend the best shorter ones
+                grown = (best[:, :, None] * chance[:, None, i]).reshape(len(chance), -1)
+                order = np.argsort(-grown, axis=1, kind="stable")[:, :count]
+                best = np.take_along_axis(grown, order, 1)
+                moves = np.concatenate(
+                    [np.take_along_axis(moves, order[..., None] // len(steps), 1), steps[order % len(steps)][..., None]], -1
+                )
+            return np.cumsum(best, axis=1), moves
+
+        count = most or PROBES
+        reached, moves = likeliest(chances, count)
+        for q in range(len(at)):
+            sums, found, more = reached[q], moves[q], count
+            while most is None and sums[-1] < self.success and len(found) == more:
+                more *= 4
+                sums, found = (x[0] for x in likeliest(chances[q : q + 1], more))
+            yield found[: np.searchsorted(sums, self.success) + 1]
+
+    def probes(self, queries: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """(query, table, cell keys) in the order of estimated success."""
         points = self._asked(queries)
-        steps = np.array([-1, 0, 1])
         for t in range(len(self.shifts)):
             at = self._projected(points, t, self.depth)
             home = np.floor(at).astype(np.int64)
-            # Chance that a vector at the fitted radius lies one cell below, in the same, one above.
-            edges = (np.arange(-1, 3) - (at - home)[..., None]) * self.width / self.radius
-            chance = np.diff(np.interp(edges, _GRID, _NORMAL), axis=-1)
-            best, moves = np.ones((len(at), 1)), np.zeros((len(at), 1, 0), np.int64)
-            for i in range(self.depth):  # the best combinations extend the best shorter ones
-                grown = (best[:, :, None] * chance[:, None, i]).reshape(len(at), -1)
-                order = np.argsort(-grown, axis=1, kind="stable")[:, :most]
-                best = np.take_along_axis(grown, order, 1)
-                moves = np.concatenate(
-                    [np.take_along_axis(moves, order[..., None] // 3, 1), steps[order % 3][..., None]], -1
-                )
-            enough = (np.cumsum(best, axis=1) - best < success).sum(1)
-            keys = self._keys(home[:, None] + moves)
-            for q in range(len(at)):
-                yield q, t, keys[q, : enough[q]]
+            for q, moves in enumerate(self._moves(at)):
+                yield q, t, self._keys(home[q] + moves)
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -165,7 +192,7 @@ def nearest_neighbours(
     total = items.count()
     order = F.shiftrightunsigned(F.xxhash64(F.lit(2), "id"), 11) / F.lit(float(2**53))
     sample = items.filter(order < min(1.0, SAMPLE / total)).select("vector").toPandas()
-    fitted = CellTables(_matrix(sample["vector"]) if len(sample) else np.ones((1, lengths["n"])), total, near, tables)
+    fitted = CellTables(_matrix(sample["vector"]) if len(sample) else np.ones((1, lengths["n"])), total, near, tables, success)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -177,7 +204,7 @@ def nearest_neighbours(
         for frame in frames:
             for at in range(0, len(frame), 256):
                 some = frame.iloc[at : at + 256]
-                for q, part, cells in fitted.probes(_matrix(some["vector"]), success):
+                for q, part, cells in fitted.probes(_matrix(some["vector"])):
                     row = some.iloc[q]
                     yield pd.DataFrame({"part": part, "cell": cells, "id": row["id"], "vector": [row["vector"]] * len(cells)})
 

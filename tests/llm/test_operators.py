@@ -226,3 +226,18 @@ def test_neighbours_against_brute_force(spark):
         hits += len(set(mine["vec_id"]) & set(want))
     assert hits >= 0.9 * 150 and set(got["query_id"]) == set(range(0, 600, 20))
     assert neighbours.nearest_neighbours(frame.filter("vec_id >= 700 and vec_id < 704"), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("total", [3_000_000, 30_000_000])
+def test_neighbours_stay_in_reach_among_many_vectors(total):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    fitted = neighbours.CellTables(x, total, 20)
+    asked, aside = x[:300], rng.normal(size=(300, 64))
+    aside -= (aside * asked).sum(1, keepdims=True) * asked
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = 1 - fitted.radius**2 / 2
+    cells = fitted.cells(cosine * asked + np.sqrt(1 - cosine**2) * aside)  # each at the fitted radius
+    found = [cells[q, t] in keys for q, t, keys in fitted.probes(asked)]
+    assert len(found) == 600 and np.mean(found) >= neighbours.SUCCESS - 0.05
