@@ -3,7 +3,8 @@
 Pages of one host share a template. Each page scores its containers and votes
 for the path of tags and classes that leads to its best one, with digits in
 class names made alike. Spark counts the votes by host, and every page is then
-extracted again with its host's winning path.
+extracted again with its host's winning path, widened on each page to the
+article around it.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ BLOCKS = CONTAINERS | {
     "html", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "hr", "address", "figcaption",
     "caption", "thead", "tfoot", "summary", "nav", "header", "footer", "aside", "form", "fieldset", "menu", "dialog",
 }
+# Elements that hold running text; as additions to an article they need no further proof.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figcaption"}
 # Elements and names of classes, ids or roles that mark what is not part of an article.
 OUTSIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
 OUTSIDE_NAMES = {
@@ -54,6 +57,7 @@ class Container:
 
     path: str
     parent: int
+    tag: str = ""
     score: float = 0.0
 
 
@@ -62,7 +66,7 @@ class Page:
     """Containers of a page, and its blocks of article-like text in page order."""
 
     containers: list[Container] = field(default_factory=lambda: [Container("", -1)])
-    blocks: list[tuple[int, str]] = field(default_factory=list)
+    blocks: list[tuple[int, str, bool]] = field(default_factory=list)  # container, text, whether prose
 
     def best(self) -> str | None:
         """The path of the container with the most text of its own, part of which its parents share."""
@@ -70,11 +74,39 @@ class Page:
         return found.path if found.score > 0 else None
 
     def text(self, path: str) -> str:
-        """The blocks inside all containers with this path, one on each line."""
+        """The blocks of the article around all containers with this path, one on each line.
+
+        The article is the whole ``article`` element, or a ``main`` without one,
+        and then the outermost container that adds nothing but prose.
+        """
+        all_of = self.containers
+        inner = range(len(all_of) - 1, 0, -1)  # every container before its parent
+        articles = [c.tag == "article" for c in all_of]
+        for i in inner:
+            articles[all_of[i].parent] |= articles[i]
+        chosen, whole = [False] * len(all_of), [-1] * len(all_of)
+        for i, c in enumerate(all_of):
+            if c.parent >= 0:
+                whole[i] = whole[c.parent]
+            if whole[i] < 0 and (c.tag == "article" or (c.tag == "main" and not articles[i])):
+                whole[i] = i
+            if c.path == path:
+                chosen[whole[i] if whole[i] >= 0 else i] = True
+        # What a container would add that is no prose, or is an article of its own.
+        holds, other = list(chosen), [False] * len(all_of)
+        filled = [False] * len(all_of)
+        for at, _, prose in self.blocks:
+            filled[at] = True
+            other[at] |= not prose
+        for i in inner:
+            up = all_of[i].parent
+            holds[up] |= holds[i]
+            filled[up] |= filled[i]
+            other[up] |= not chosen[i] and (other[i] or (filled[i] and all_of[i].tag == "article"))
         inside: list[bool] = []
-        for c in self.containers:
-            inside.append(c.path == path or (c.parent >= 0 and inside[c.parent]))
-        return "\n".join(text for at, text in self.blocks if inside[at])
+        for i, c in enumerate(all_of):
+            inside.append(chosen[i] or (holds[i] and not other[i]) or (c.parent >= 0 and inside[c.parent]))
+        return "\n".join(text for at, text, _ in self.blocks if inside[at])
 
 
 def _is_outside(tag: str, attributes: str, stack: list[tuple[str, int, bool]]) -> bool:
@@ -102,7 +134,8 @@ def parse_page(html: str) -> Page:
         at, outside = place()
         words = " ".join(unescape("".join(text)).split())
         if words and not outside:
-            page.blocks.append((at, words))
+            element = next((t for t, _, _ in reversed(stack) if t in BLOCKS), "")
+            page.blocks.append((at, words, element in PROSE and 2 * linked < len(words)))
             weight = max(0.0, len(words) - 2.0 * linked)
             while at >= 0 and weight >= 1:
                 page.containers[at].score += weight
@@ -164,7 +197,7 @@ def parse_page(html: str) -> Page:
         if tag in CONTAINERS:
             names = _CLASS.search(found[3])
             classes = sorted({re.sub(r"\d+", "#", c) for c in names[1].strip("\"'").split()}) if names else []
-            page.containers.append(Container("/".join([page.containers[inner].path, ".".join([tag, *classes])]), inner))
+            page.containers.append(Container("/".join([page.containers[inner].path, ".".join([tag, *classes])]), inner, tag))
             inner = len(page.containers) - 1
         stack.append((tag, inner, outside_here))
     take(html[at:])

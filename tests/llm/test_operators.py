@@ -194,6 +194,19 @@ def test_page_text(spark):
     assert got == {**{i: f"Title {i}\nOne two & three four\nFive" for i in range(3)}, 3: "Hi", 4: "", 5: "a"}
 
 
+LONG = "Words of the body go on and on. " * 9
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", 'div class="wrap"'])
+@pytest.mark.parametrize("inner, want", [
+    ('<h1>Title</h1><p>Lead</p><div class="body"><p>{0}</p></div>', ["Title", "Lead", LONG.strip()]),
+    ('<section class="a"><p>First</p></section><section class="b"><p>{0}</p></section>', ["First", LONG.strip()]),
+])
+def test_page_text_beside_the_best_container(wrapper, inner, want):
+    html = f"<body><nav>Menu</nav><{wrapper}>{inner.format(LONG)}</{wrapper.split()[0]}><div>Elsewhere</div>"
+    assert pages.extract_text(html, pages.parse_page(html).best()).split("\n") == want
+
+
 def test_url_rules_and_trees(spark):
     rules = [urls.Rule("org", "/", "allow"), urls.Rule("a.org", "/x/", "block")]
     rows = ["https://B.a.ORG/x/1?q", "http://za.org/x/1", "x://a.org", "a.org/x/", None, "http://c.net/p#f"]
