@@ -49,6 +49,10 @@ OUTSIDE_NAMES = {
     "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "respond", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Of these, what can be longer than the article and is still no part of it.
+LONG_OUTSIDE = {"comment", "comments", "consent", "cookie", "cookies", "replies", "respond"}
+# Before such a name they tell how a page looks, as in "no-sidebar".
+STATES = {"no", "has", "with", "without", "hide", "show", "not"}
 
 
 @dataclass
@@ -61,6 +65,18 @@ class Container:
     score: float = 0.0
 
 
+@dataclass
+class Mark:
+    """An element that looks as if it were no part of the article, and what it holds."""
+
+    parent: int
+    wraps: bool  # whether it may turn out to be a wrapper of the article by its text alone
+    within: bool  # whether it stands in an article or main element
+    article: bool = False
+    main: bool = False
+    size: float = 0.0
+
+
 @dataclass
 class Page:
     """Containers of a page, and its blocks of article-like text in page order."""
@@ -109,46 +125,72 @@ class Page:
         return "\n".join(text for at, text, _ in self.blocks if inside[at])
 
 
-def _is_outside(tag: str, attributes: str, stack: list[tuple[str, int, bool]]) -> bool:
-    if tag in OUTSIDE or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)):
-        return True
-    if tag in ("html", "body", "main", "article"):
-        return False
-    return any(
-        name in OUTSIDE_NAMES for found in _NAMES.findall(attributes) for name in re.split(r"[^a-z]+", found.lower())
-    )
+def _outside_names(attributes: str) -> set[str]:
+    """The names of ``OUTSIDE_NAMES`` that a class, id or role is, starts with or ends with."""
+    found = set()
+    for value in _NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            parts = [part for part in re.split(r"[^a-z]+", name) if part]
+            found.update(parts[:1])
+            if len(parts) > 1 and parts[-2] not in STATES:
+                found.add(parts[-1])
+    return found & OUTSIDE_NAMES
+
+
+def _outside(marks: list[Mark], blocks: list[tuple[int, str, bool, float, int]], free: bool) -> list[bool]:
+    """For each mark whether it is outside the article, itself or by a mark around it.
+
+    A wrapper of the page's main element, of its only articles or of most of
+    its text is not. ``free`` tells whether an article stands outside all marks.
+    """
+    for *_, weight, mark in blocks:
+        if mark >= 0:
+            marks[mark].size += weight
+    for mark in reversed(marks):
+        if mark.parent >= 0:
+            up = marks[mark.parent]
+            up.size += mark.size
+            up.article |= mark.article
+            up.main |= mark.main
+    most = sum(weight for *_, weight, _ in blocks) / 2
+    found: list[bool] = []
+    for mark in marks:
+        wrapper = (
+            mark.main or (mark.article and not free)
+            or (mark.wraps and mark.size > most and (mark.within or not free))
+        )
+        found.append(not wrapper or (mark.parent >= 0 and found[mark.parent]))
+    return found
 
 
 def parse_page(html: str) -> Page:
     """Containers and article-like blocks of a page, however broken its markup is."""
     page = Page()
-    stack: list[tuple[str, int, bool]] = []  # tag, container, whether outside the article
+    stack: list[tuple[str, int, int]] = []  # tag, container, innermost mark
+    marks: list[Mark] = []
+    blocks: list[tuple[int, str, bool, float, int]] = []  # container, text, whether prose, weight, mark
+    free = False
     text: list[str] = []
     linked = 0
 
-    def place() -> tuple[int, bool]:
-        return (stack[-1][1], stack[-1][2]) if stack else (0, False)
+    def place() -> tuple[int, int]:
+        return (stack[-1][1], stack[-1][2]) if stack else (0, -1)
 
     def end_block() -> None:
         nonlocal linked
-        at, outside = place()
+        at, mark = place()
         words = " ".join(unescape("".join(text)).split())
-        if words and not outside:
+        if words:
             element = next((t for t, _, _ in reversed(stack) if t in BLOCKS), "")
-            page.blocks.append((at, words, element in PROSE and 2 * linked < len(words)))
-            weight = max(0.0, len(words) - 2.0 * linked)
-            while at >= 0 and weight >= 1:
-                page.containers[at].score += weight
-                at, weight = page.containers[at].parent, weight * 0.4
+            prose = element in PROSE and 2 * linked < len(words)
+            blocks.append((at, words, prose, max(0.0, len(words) - 2.0 * linked), mark))
         text.clear()
         linked = 0
 
     def close(depth: int) -> None:
         """Close the innermost elements down to ``depth`` open ones."""
-        if any(t in BLOCKS for t, _, _ in stack[depth:]):
+        if any(t in BLOCKS for t, _, _ in stack[depth:]) or (stack[depth:] and place()[1] != (stack[depth - 1][2] if depth else -1)):
             end_block()
-        elif stack[depth:] and stack[depth][2] and not (depth and stack[depth - 1][2]):
-            text.clear()
         del stack[depth:]
 
     def take(piece: str) -> None:
@@ -190,18 +232,39 @@ def parse_page(html: str) -> Page:
             end_block()
         if tag in VOID:
             continue
-        inner, outside = place()
-        outside_here = outside or _is_outside(tag, found[3], stack)
-        if outside_here and not outside and tag not in BLOCKS:
-            end_block()
+        inner, mark = place()
+        names = _outside_names(found[3]) if tag not in ("html", "body", "main") else set()
+        within = any(t in ("article", "main") for t, _, _ in stack)
+        if tag in ("article", "main"):
+            # An article that is itself a comment or a promotion tells nothing about its wrappers.
+            if mark < 0:
+                free = free or not names
+            elif tag == "main":
+                marks[mark].main = True
+            elif not names:
+                marks[mark].article = True
+        elif tag in OUTSIDE or names or (tag == "header" and not within):
+            if tag not in BLOCKS:
+                end_block()
+            wraps = tag in ("form", "head") or (tag not in OUTSIDE and tag != "header" and not names & LONG_OUTSIDE)
+            marks.append(Mark(mark, wraps, within))
+            mark = len(marks) - 1
         if tag in CONTAINERS:
-            names = _CLASS.search(found[3])
-            classes = sorted({re.sub(r"\d+", "#", c) for c in names[1].strip("\"'").split()}) if names else []
+            named = _CLASS.search(found[3])
+            classes = sorted({re.sub(r"\d+", "#", c) for c in named[1].strip("\"'").split()}) if named else []
             page.containers.append(Container("/".join([page.containers[inner].path, ".".join([tag, *classes])]), inner, tag))
             inner = len(page.containers) - 1
-        stack.append((tag, inner, outside_here))
+        stack.append((tag, inner, mark))
     take(html[at:])
     end_block()
+    outside = _outside(marks, blocks, free)
+    for at, words, prose, weight, mark in blocks:
+        if mark >= 0 and outside[mark]:
+            continue
+        page.blocks.append((at, words, prose))
+        while at >= 0 and weight >= 1:
+            page.containers[at].score += weight
+            at, weight = page.containers[at].parent, weight * 0.4
     return page
 
 

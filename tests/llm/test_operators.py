@@ -207,6 +207,19 @@ def test_page_text_beside_the_best_container(wrapper, inner, want):
     assert pages.extract_text(html, pages.parse_page(html).best()).split("\n") == want
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="layout no-sidebar"', 'div class="has-banner"', 'div class="page-widget-container"', 'div id="widget"', "form",
+])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_page_text_in_a_wrapper_named_like_an_aside(wrapper, element):
+    html = (
+        f'<body><{wrapper}><div class="site-nav">Menu</div><{element}><h1>Title</h1><p>{LONG}</p></{element}>'
+        f'<div class="sidebar-left"><p>Aside</p></div><div id="comments"><article class="comment-body"><p>{LONG * 3}</p></article>'
+        f"</div></{wrapper.split()[0]}><footer>Imprint</footer>"
+    )
+    assert pages.extract_text(html, pages.parse_page(html).best()).split("\n") == ["Title", LONG.strip()]
+
+
 def test_url_rules_and_trees(spark):
     rules = [urls.Rule("org", "/", "allow"), urls.Rule("a.org", "/x/", "block")]
     rows = ["https://B.a.ORG/x/1?q", "http://za.org/x/1", "x://a.org", "a.org/x/", None, "http://c.net/p#f"]
