@@ -6,7 +6,7 @@ before it kept; all but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimekit.llm import bpe, exact, language, mixing, near
@@ -21,21 +21,37 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
-def _one_each(docs: DataFrame, keep: DataFrame) -> DataFrame:
-    """The documents with a doc_id in ``keep``; of rows that repeat an id the longest text."""
-    chosen = docs.join(stored(keep.select("doc_id").distinct(), "kept"), "doc_id", "left_semi")
-    first = Window.partitionBy("doc_id").orderBy(F.desc(F.char_length("text")), "text")
-    return chosen.withColumn("_place", F.row_number().over(first)).filter("_place = 1").select(*docs.columns)
+def _numbered(docs: DataFrame, order: Column) -> DataFrame:
+    """``docs`` with a number ``_row`` that no two rows share, ascending in ``order`` of doc_id.
+
+    That is the doc_id itself, unless one is null or repeated.
+    """
+    ids = docs.select(F.col("doc_id").cast("long").alias("id"))
+    if ids.groupBy("id").count().filter("id is null or count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
+    # Stored, so that every later read sees the same numbers.
+    placed = docs.withColumns({"_hash": F.xxhash64("text"), "_at": F.monotonically_increasing_id()})
+    rows = placed.orderBy(order, "_hash", "_at").drop("_hash", "_at")
+    return stored(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _only(rows: DataFrame, keep: DataFrame) -> DataFrame:
+    """The numbered rows whose number is a doc_id in ``keep``, without the number."""
+    return rows.join(stored(keep.select(F.col("doc_id").alias("_row")), "kept"), "_row", "left_semi").drop("_row")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one of each set of equal texts."""
-    return _one_each(docs, exact.exact_duplicates(docs).filter("kept"))
+    """Keeps one of each set of equal texts, whatever the doc_ids are."""
+    rows = _numbered(docs, F.asc_nulls_first("doc_id"))
+    found = exact.exact_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return _only(rows, found.filter("kept")).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each class that shares 80 % of its five-word shingles."""
-    return _one_each(docs, near.near_duplicates(docs, width=5, percent=80).filter("component_id = doc_id"))
+    rows = _numbered(docs, F.asc_nulls_last("doc_id"))
+    found = near.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
+    return _only(rows, found.filter("component_id = doc_id")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

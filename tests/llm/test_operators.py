@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from regimekit.llm import bpe, exact, language, mixing, near, neighbours, pages, quality, urls, warc
 from regimekit.llm.graph import components
 from regimekit.llm.words import WINDOW, hashed_words
@@ -51,6 +52,16 @@ def test_exact_duplicates(spark, block_bytes):
     assert exact.exact_duplicates(rows.limit(0)).count() == 0
 
 
+def test_deduplication_keeps_texts_with_null_and_repeated_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(20 + n)) for n, name in enumerate("abcd"))
+    rows = [(0, a), (1, a), (1, b), (None, c), (None, c), (None, d), (7, d), (None, b + " more")]
+    docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in rows], DOCUMENT)
+    exact_ones = corpus_pipeline.exact_dedup(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in exact_ones.collect()) == [(a, 1), (b, 1), (b + " more", None), (c, None), (d, 7)]
+    near_ones = corpus_pipeline.near_dedup(spark, exact_ones, "")
+    assert sorted((r.text, r.doc_id) for r in near_ones.collect()) == [(a, 1), (b, 1), (c, None), (d, 7)]
+
+
 def _brute_components(texts, width, percent):
     sets = []
     for text in texts:
