@@ -16,9 +16,12 @@ from regimekit.sources.raw import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents whose language can be told; texts without any letter go."""
-    found = language.identify_languages(docs, learn=F.lit(True))
-    return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    """Keeps documents whose language can be told, and fills it in where ``lang`` is null.
+
+    Texts without any letter go.
+    """
+    found = language.identify_languages(docs, learn=F.lit(True)).filter(F.col("lang_pred") != language.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def _numbered(docs: DataFrame, order: Column) -> DataFrame:

@@ -165,6 +165,13 @@ def test_languages_of_unseen_texts(spark):
     assert [r[0] for r in nothing] == ["und"]
 
 
+def test_pipeline_fills_unknown_languages(spark):
+    rows = [(i, "the water and the house" if i % 2 else "das Wasser und ein Haus", "en" if i % 2 else "de", "s", None) for i in range(40)]
+    rows += [(40, "the house and the water", None, "s", None), (41, "ein Haus und das Wasser", None, "s", None), (42, "12 34", None, "s", None)]
+    got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCUMENT), "").collect()}
+    assert got == {**{i: "en" if i % 2 else "de" for i in range(40)}, 40: "en", 41: "de"}
+
+
 def test_quality_of_unseen_texts(spark):
     rng = np.random.default_rng(2)
     words = [f"w{i}" for i in range(300)]
