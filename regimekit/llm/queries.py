@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimekit.llm import bpe, exact, language, mixing, near, neighbours, pages, quality, urls, warc
+from regimekit.llm import bpe, exact, language, mixing, near, neighbours, pages, quality, urls, vectors, warc
 from regimekit.sources.raw import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -91,3 +91,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the decoded text."""
     return bpe.encode_documents(_table(spark, folder, "documents"), tokenizer_file(), digests_only=True)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of vectors whose cosine is 0.9 or more."""
+    return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.9)
