@@ -54,6 +54,13 @@ PRICES = _schema(
     ("source", StringType()),
 )
 
+# The silver means that later steps derive changes from.
+MONTHLY_MEANS = _schema(
+    ("indicator_id", StringType()),
+    ("month", DateType()),
+    ("current_value", DoubleType()),
+)
+
 # The provider feed as it lands: every field is text until parsed.
 LANDED = _schema(
     ("series_id", StringType()),

@@ -6,6 +6,7 @@ agrees on its cutoffs and stamps.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 
@@ -32,3 +33,9 @@ def run_date(value: dt.date | dt.datetime | str | None = None) -> dt.date:
 def parse_run_timestamp(value: str) -> dt.datetime:
     """An ISO 8601 timestamp as a UTC run timestamp."""
     return run_timestamp(dt.datetime.fromisoformat(value.replace("Z", "+00:00")))
+
+
+def months_before(day: dt.date, months: int) -> dt.date:
+    """The same day some months earlier, or that month's last day if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return dt.date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
