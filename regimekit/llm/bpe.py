@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 CHUNK_BITS = 10  # chunks are about 2**10 bytes long
-KEPT_RUNS = 150_000
-KEPT_CHUNKS = 10_000
+KEPT_BYTES = 12 << 20  # of words, of runs and of chunks that a worker remembers, twice over
+ENTRY = 200  # bytes that an entry takes besides its contents
+PART = 2 << 20  # bytes of text whose results leave a worker together
 
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 
@@ -37,19 +38,21 @@ def cuts(data: bytes) -> np.ndarray:
 
 
 class _Kept(dict):
-    """Values computed on first use; of the last but ``most`` new ones, those still in use are kept."""
+    """Values computed on first use. Of those before the last ``most`` bytes of new ones, only what is in use is kept."""
 
-    def __init__(self, compute, most: int):
-        self.compute, self.most, self.before = compute, most, {}
+    def __init__(self, compute, most: int = KEPT_BYTES):
+        self.compute, self.most, self.before, self.size = compute, most, {}, 0
 
     def __missing__(self, key: bytes):
         value = self.before.get(key)
         if value is None:
             value = self.compute(key)
-        if len(self) >= self.most:
+        if self.size >= self.most:
             self.before = dict(self)
             self.clear()
+            self.size = 0
         self[key] = value
+        self.size += ENTRY + len(key) + (sum(map(len, value)) if isinstance(value, tuple) else len(value or b""))
         return value
 
 
@@ -71,9 +74,9 @@ class ChunkEncoder:
             [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(letters.upper() + mark))]
             for mark in ("", ",", ".")
         ] == [[letters], [letters, ","], [letters, "."]] if self.tokenizer.pre_tokenizer else False
-        self.words = _Kept(self._encode_word, KEPT_RUNS)
-        self.runs = _Kept(self._encode_run, KEPT_RUNS)
-        self.chunks = _Kept(self._encode_chunk, KEPT_CHUNKS)
+        self.words = _Kept(self._encode_word)
+        self.runs = _Kept(self._encode_run)
+        self.chunks = _Kept(self._encode_chunk)
 
     def _normal(self, text: str) -> str:
         return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
@@ -139,28 +142,43 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, digests_only: bo
     tokenizer gives for the whole text without added special tokens, and
     ``decoded`` is what it decodes them to. With ``digests_only`` the columns
     are ``ids_sha256`` (of little-endian 32-bit integers) and ``decoded_sha256``
-    (of UTF-8). A null text counts as empty; other columns play no part.
+    (of UTF-8). A null text counts as empty; repeated rows and null ids give a row
+    each, and other columns play no part. What a worker remembers of earlier texts
+    is limited in bytes, also for texts without any white space.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
     names = ["ids_sha256", "decoded_sha256"] if digests_only else ["ids", "decoded"]
 
+    kinds = (pa.string() if digests_only else pa.list_(pa.int32()), pa.string())
+
+    def results(ids: list, rows: list[tuple]) -> pa.RecordBatch:
+        counts, first, second = zip(*rows)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(first, kinds[0]), pa.array(second, kinds[1])],
+            names=["doc_id", "n_tokens", *names],
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         for batch in batches:
-            counts, first, second = [], [], []
-            for text in batch.column("text"):
+            doc_ids, rows, size = [], [], 0
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 data = encoder.encode(text.as_py() or "")
                 ids = np.frombuffer(data, "<u4")
                 decoded = encoder.decode(ids)
-                counts.append(len(ids))
-                first.append(hashlib.sha256(data).hexdigest() if digests_only else ids.astype(np.int32))
-                second.append(hashlib.sha256(decoded.encode()).hexdigest() if digests_only else decoded)
-            kinds = (pa.string() if digests_only else pa.list_(pa.int32()), pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(first, kinds[0]), pa.array(second, kinds[1])],
-                names=["doc_id", "n_tokens", *names],
-            )
+                doc_ids.append(doc_id)
+                rows.append((
+                    len(ids),
+                    hashlib.sha256(data).hexdigest() if digests_only else ids.astype(np.int32),
+                    hashlib.sha256(decoded.encode()).hexdigest() if digests_only else decoded,
+                ))
+                size += len(decoded)
+                if size > PART:
+                    yield results(doc_ids, rows)
+                    doc_ids, rows, size = [], [], 0
+            if rows:
+                yield results(doc_ids, rows)
 
     types = ("string", "string") if digests_only else ("array<int>", "string")
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(

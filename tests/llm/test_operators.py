@@ -285,3 +285,12 @@ def test_neighbours_stay_in_reach_among_many_vectors(total):
     cells = fitted.cells(cosine * asked + np.sqrt(1 - cosine**2) * aside)  # each at the fitted radius
     found = [cells[q, t] in keys for q, t, keys in fitted.probes(asked)]
     assert len(found) == 600 and np.mean(found) >= neighbours.SUCCESS - 0.05
+
+
+def test_memory_of_encoded_chunks_is_limited_in_bytes():
+    """Long texts without white space are one run each; few of them may stay."""
+    kept = bpe._Kept(lambda run: run * 4, most=1 << 20)
+    for n in range(400):
+        assert kept[b"%06d" % n * 2000] == b"%06d" % n * 8000
+        assert sum(len(k) + len(v) for d in (kept, kept.before) for k, v in d.items()) < 2.2 * (1 << 20)
+    assert kept.before and len(kept) < 40
