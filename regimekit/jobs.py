@@ -18,11 +18,15 @@ from regimekit.operators import decisions as decision_ops
 from regimekit.operators import gold as gold_ops
 from regimekit.operators import history as history_ops
 from regimekit.operators import ingest as ingest_ops
+from regimekit.operators import known as known_ops
 from regimekit.operators import monitoring as monitoring_ops
+from regimekit.operators import outlook as outlook_ops
 from regimekit.operators import prices as price_ops
 from regimekit.operators import quality as quality_ops
 from regimekit.operators import scoring as scoring_ops
+from regimekit.operators import seasonal as seasonal_ops
 from regimekit.operators import signals as signal_ops
+from regimekit.operators import unusual as unusual_ops
 from regimekit.plans import loader, models, refresh, seed
 from regimekit.rules import DEFAULT_RULES
 from regimekit.session import run_parameters, warehouse_root
@@ -347,6 +351,39 @@ def price_returns(spark: SparkSession, root: str) -> DataFrame:
     return price_ops.price_returns(clean_ops.clean_prices(_prices(spark, root)), _tickers(spark, root))
 
 
+def prices_with_known_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean price beside the newest headline readings loaded before its day."""
+    return known_ops.prices_with_known_indicators(clean_ops.clean_prices(_prices(spark, root)), _clean(spark, root))
+
+
+def outlier_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Clean observations far outside the usual range of their series."""
+    return unusual_ops.outlier_observations(_clean(spark, root))
+
+
+def seasonally_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly means without the pattern that returns every calendar year."""
+    return seasonal_ops.seasonally_adjusted(_monthly(spark, root))
+
+
+def similar_periods(spark: SparkSession, root: str) -> DataFrame:
+    """How far every earlier twelve-month period lies from the latest one."""
+    as_of, _ = run_parameters(spark)
+    return outlook_ops.similar_periods(_monthly(spark, root), _config(spark, root), as_of)
+
+
+def late_month_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Last month's mean estimated for every series that has not reported it."""
+    as_of, _ = run_parameters(spark)
+    return outlook_ops.late_month_estimates(_clean(spark, root), as_of)
+
+
+def common_factors(spark: SparkSession, root: str) -> DataFrame:
+    """The three movements that most series share, month by month."""
+    as_of, _ = run_parameters(spark)
+    return outlook_ops.common_factors(_monthly(spark, root), as_of)
+
+
 def point_in_time_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Every past monthly decision as its own run saw it, beside what today's data gives."""
     as_of, _ = run_parameters(spark)

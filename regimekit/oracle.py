@@ -14,14 +14,18 @@ from regimekit.operators import (
     gold,
     history,
     ingest,
+    known,
     monitoring,
+    outlook,
     prices,
     quality,
     scoring,
+    seasonal,
     signals,
 )
 from regimekit.plans import loader, refresh
 from regimekit.sources import raw
+from regimekit.streaming import silence
 
 
 def oracle_queries() -> dict[str, str]:
@@ -86,9 +90,14 @@ def oracle_queries() -> dict[str, str]:
         "stream_monthly_mean": signals.MONTHLY_MEAN_SQL,
         "stream_regime_decisions": decisions.REGIME_DECISIONS_SQL,
         "stream_ingest_landed": loader.INGEST_LANDED_SERIES_SQL,
+        "stream_silent_series": silence.SILENT_SERIES_SQL,
         "series_freshness": monitoring.SERIES_FRESHNESS_SQL,
         "regime_transitions": monitoring.REGIME_TRANSITIONS_SQL,
         "price_returns": prices.PRICE_RETURNS_SQL,
+        "prices_with_known_indicators": known.PRICES_WITH_KNOWN_INDICATORS_SQL,
+        "seasonally_adjusted": seasonal.SEASONALLY_ADJUSTED_SQL,
+        "similar_periods": outlook.SIMILAR_PERIODS_SQL,
+        "late_month_estimate": outlook.LATE_MONTH_ESTIMATE_SQL,
         "point_in_time_decisions": history.POINT_IN_TIME_DECISIONS_SQL,
         "regime_backtest": history.REGIME_BACKTEST_SQL,
         "decision_lineage": history.DECISION_LINEAGE_SQL,

@@ -55,6 +55,13 @@ class Rules:
         ("credit_spread", "BAMLH0A0HYM2", "current_value"),
     )
     round_scale: int = 2
+    # Readings set beside market prices: output name and series id.
+    known_readings: tuple[tuple[str, str], ...] = (
+        ("unemployment_rate", "UNRATE"),
+        ("price_level", "CPIAUCSL"),
+        ("credit_spread", "BAMLH0A0HYM2"),
+        ("yield_curve", "T10Y2Y"),
+    )
 
     # Regime and confidence thresholds on the rounded composite score.
     risk_on_at: float = 0.5
