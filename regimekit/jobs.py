@@ -11,6 +11,7 @@ stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regimekit.operators import clean as clean_ops
 from regimekit.operators import config as config_ops
@@ -476,16 +477,17 @@ def drop_missing_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_series(spark: SparkSession, root: str) -> DataFrame:
-    """The load batch as the multiset union of the batches of every landed source.
+    """The load batch as the multiset union of two fetches: market series, then all others.
 
-    The landed feed under ``root`` is one source; more landing folders would
-    each contribute one frame.
+    Market series are those of the rates and credit categories; either group can
+    be fetched on its own.
     """
     as_of, run_ts = run_parameters(spark)
     config = _config(spark, root)
+    market = F.coalesce(F.col("category").isin("RATES", "CREDIT"), F.lit(False))
     frames = [
-        ingest_ops.ingest_batch(landed, config, as_of, run_ts)
-        for landed in (_landed(spark, root),)
+        ingest_ops.ingest_batch(_landed(spark, root), config.where(group), as_of, run_ts)
+        for group in (market, ~market)
     ]
     return ingest_ops.union_series(frames)
 
@@ -526,7 +528,7 @@ def full_refresh_load(spark: SparkSession, root: str) -> DataFrame:
 def incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Merge the landed batch into the raw table; series and days outside it keep their rows."""
     as_of, run_ts = run_parameters(spark)
-    store = store_for(spark, root, "incremental_load")
+    store = store_for(spark, root, f"incremental_load-{new_token()}")  # the given raw table, not an earlier result
     return loader.ingest_landed_series(
         store, _landed(spark, root), _config(spark, root), _observations(spark, root),
         as_of, run_ts, merge=True,
@@ -536,6 +538,13 @@ def incremental_load(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- steps on one warehouse
 
 
+def _define_views(spark, root, store):
+    """Catalog views of bronze and silver over the raw table as it is stored now."""
+    as_of, _ = run_parameters(spark)
+    raw = store.current_path(loader.RAW_LAYER, loader.RAW_TABLE) or table_path(root, "fred_indicators")
+    models.define_layer_views(store, f"parquet.`{raw}`", f"parquet.`{table_path(root, 'market_prices')}`", as_of)
+
+
 def _load_step(spark, root, store):
     as_of, run_ts = run_parameters(spark)
     return loader.ingest_landed_series(
@@ -546,9 +555,11 @@ def _load_step(spark, root, store):
 def _rebuild_step(spark, root, store):
     as_of, run_ts = run_parameters(spark)
     raw = loader.current_raw(store, _observations(spark, root))
-    return models.rebuild_models(
+    decided = models.rebuild_models(
         store, raw, _config(spark, root), _prices(spark, root), as_of, run_ts
     )["decisions"]
+    _define_views(spark, root, store)
+    return decided
 
 
 def _read_step(store):
@@ -592,23 +603,20 @@ def rebuild_models(spark: SparkSession, root: str) -> DataFrame:
         store, _observations(spark, root), _config(spark, root), _prices(spark, root),
         as_of, run_ts,
     )
+    _define_views(spark, root, store)
     return layers["decisions"]
 
 
-def _refresh(spark, root, until="quality"):
+def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest, rebuild, check; returns the decisions of this run.
+
+    After a stop, the same call finishes the run and redoes only steps not yet completed.
+    """
     as_of, run_ts = run_parameters(spark)
     store = store_for(spark, root, "monthly_refresh")
-    return refresh.monthly_refresh(
+    decided = refresh.monthly_refresh(
         store, _landed(spark, root), _config(spark, root), _observations(spark, root),
-        _prices(spark, root), as_of, run_ts, until=until,
-    )
-
-
-def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest, rebuild, check; returns the decisions of this run."""
-    return _refresh(spark, root).decisions
-
-
-def resume_refresh_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Finish this run's monthly refresh, redoing only steps not yet completed."""
-    return _refresh(spark, root).decisions
+        _prices(spark, root), as_of, run_ts,
+    ).decisions
+    _define_views(spark, root, store)
+    return decided

@@ -35,6 +35,13 @@ FROM {raw}
 WHERE observation_date IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
 """
 
+# The same for the bronze prices.
+CLEAN_PRICES_VIEW = """
+SELECT upper(btrim(ticker, ' ')) AS ticker, price_date, close_price, loaded_at, source
+FROM {raw}
+WHERE price_date IS NOT NULL AND close_price IS NOT NULL AND NOT isnan(close_price) AND close_price > 0
+"""
+
 QUARANTINED_OBSERVATIONS_SQL = """
 SELECT indicator_id, observation_date, value, loaded_at, source,
        CASE WHEN observation_date IS NULL THEN 'null_date'

@@ -89,6 +89,26 @@ SELECT * FROM ({MONTHLY_SIGNALS_SQL}) AS signals
 ORDER BY indicator_id ASC NULLS LAST, month ASC
 """
 
+# Spark SQL of the silver model over a bronze view, for a view that the catalog keeps.
+MONTHLY_SIGNALS_VIEW = """
+WITH monthly AS (
+  SELECT indicator_id, trunc(observation_date, 'month') AS month,
+         cast(sum(cast(value AS decimal(38, 15))) AS double) / count(value) AS current_value
+  FROM {bronze} GROUP BY ALL
+), lagged AS (
+  SELECT *, lag(current_value, 1) OVER w AS one, lag(current_value, 3) OVER w AS three,
+         lag(current_value, 12) OVER w AS twelve,
+         avg(current_value) OVER (PARTITION BY indicator_id ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+           AS rolling_3month_avg
+  FROM monthly WINDOW w AS (PARTITION BY indicator_id ORDER BY month)
+)
+SELECT indicator_id, month, current_value, (current_value - one) / one * 100 AS mom_change_pct,
+       (current_value - three) / three * 100 AS qoq_change_pct,
+       (current_value - twelve) / twelve * 100 AS yoy_change_pct, rolling_3month_avg
+FROM lagged WHERE month >= add_months(DATE '{as_of}', -36)
+"""
+
+
 def _series_window():
     return Window.partitionBy("indicator_id").orderBy("month")
 

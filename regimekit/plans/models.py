@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from regimekit.operators.clean import clean_indicators, clean_prices
+from regimekit.operators.clean import CLEAN_INDICATORS_VIEW, CLEAN_PRICES_VIEW, clean_indicators, clean_prices
 from regimekit.operators.decisions import regime_decisions
 from regimekit.operators.gold import regime_inputs
 from regimekit.operators.quality import declared_checks, null_counts_from_profile, quality_report
 from regimekit.operators.scoring import scored_signals
-from regimekit.operators.signals import monthly_profile, monthly_signals, signals_from_monthly
+from regimekit.operators.signals import MONTHLY_SIGNALS_VIEW, monthly_profile, monthly_signals, signals_from_monthly
 from regimekit.rules import DEFAULT_RULES, Rules
 from regimekit.sinks.store import TableStore, publish_view
 
@@ -40,6 +40,19 @@ def _stored_or_published(
     return store.publish(df_factory(), layer, name, run_key)
 
 
+def define_layer_views(store: TableStore, observations: str, prices: str, as_of: dt.date) -> None:
+    """Define the bronze and silver models as catalog views, each in its own layer.
+
+    ``observations`` and ``prices`` name the raw tables in SQL. The views store
+    nothing and show whatever these tables hold when they are read.
+    """
+    store.define_view("bronze", "stg_fred_indicators", CLEAN_INDICATORS_VIEW.format(raw=observations))
+    store.define_view("bronze", "stg_market_prices", CLEAN_PRICES_VIEW.format(raw=prices))
+    store.define_view(
+        "silver", "int_macro_signals", MONTHLY_SIGNALS_VIEW.format(bronze="bronze.stg_fred_indicators", as_of=as_of)
+    )
+
+
 def rebuild_models(
     store: TableStore,
     raw_observations: DataFrame,

@@ -8,8 +8,13 @@ import pytest
 
 from regimekit import jobs
 from regimekit.operators.prices import price_returns
+from regimekit.operators.signals import signals_ordered
 from regimekit.plans.loader import merged
-from tests.builders import observations
+from regimekit.plans.seed import load_ticker_config
+from regimekit.schemas import TICKER_CONFIG
+from regimekit.sinks.store import TableStore
+from tests.builders import config, landed, observations
+from tests.compare import diff_rows
 from tests.conftest import data_dir
 
 
@@ -57,3 +62,39 @@ def test_bronze_view_shows_rows_that_arrive_later(spark, tmp_path):
     assert [r.indicator_id for r in jobs.publish_bronze_view(spark, str(tmp_path)).collect()] == ["A"]
     observations(spark, [("c", day(1, 2), 3.0)]).write.mode("append").parquet(path)
     assert sorted(r.indicator_id for r in spark.table("bronze.stg_fred_indicators").collect()) == ["A", "C"]
+
+
+def test_a_rebuild_leaves_a_view_in_each_layer(spark):
+    root = data_dir("odd")
+    jobs.rebuild_models(spark, root)
+    assert diff_rows(spark.table("silver.int_macro_signals").collect(), jobs.monthly_signals(spark, root).collect()) == []
+    assert diff_rows(spark.table("bronze.stg_fred_indicators").collect(), jobs.clean_indicators(spark, root).collect()) == []
+    assert spark.table("bronze.stg_market_prices").count() == jobs.clean_prices(spark, root).count()
+
+
+def test_each_incremental_load_starts_from_the_given_table(spark, tmp_path):
+    row = lambda series, value: observations(spark, [(series, day(1, 1), value)])
+    config(spark).write.parquet(str(tmp_path / "seed_indicators.parquet"))
+    landed(spark, [("UNRATE", "2026-11-01", "4.5")]).write.parquet(str(tmp_path / "landed_observations.parquet"))
+    row("UNRATE", 1.0).write.parquet(str(tmp_path / "fred_indicators.parquet"))
+    assert sorted(r.value for r in jobs.incremental_load(spark, str(tmp_path)).collect()) == [1.0, 4.5]
+    row("NEW", 2.0).write.mode("append").parquet(str(tmp_path / "fred_indicators.parquet"))
+    assert sorted(r.value for r in jobs.incremental_load(spark, str(tmp_path)).collect()) == [1.0, 2.0, 4.5]
+
+
+def test_a_valid_ticker_file_loads_typed(spark, tmp_path):
+    (tmp_path / "tickers.csv").write_text("ticker,asset_name,asset_class,is_active\nSPY,S&P 500,EQUITY,true\nTLT,,FIXED_INCOME,false\nGLD,Gold,,\n")
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    stored = load_ticker_config(spark, store, str(tmp_path / "tickers.csv"))
+    assert stored.schema == TICKER_CONFIG
+    assert sorted(map(tuple, stored.collect())) == [
+        ("GLD", "Gold", None, None), ("SPY", "S&P 500", "EQUITY", True), ("TLT", None, "FIXED_INCOME", False)
+    ]
+    assert sorted(r.ticker for r in store.read("raw", "seed_tickers").collect()) == ["GLD", "SPY", "TLT"]
+
+
+def test_signals_come_by_series_then_month_and_null_last(spark):
+    rows = [("b", day(1, 1)), (None, day(2, 1)), ("a", day(3, 1)), ("B", day(1, 1)), (None, day(1, 1)), ("a", day(1, 1)), ("", day(1, 1))]
+    frame = spark.createDataFrame(rows, "indicator_id string, month date").repartition(4)
+    got = [(r.indicator_id, r.month.month) for r in signals_ordered(frame).collect()]
+    assert got == [("", 1), ("B", 1), ("a", 1), ("a", 3), ("b", 1), (None, 1), (None, 2)]
