@@ -2,7 +2,7 @@
 
 A rolling hash over the bytes cuts every text where its content says so, so a
 passage that documents share falls into the same chunks wherever it stands. A
-worker encodes each distinct chunk once. A cut may fall inside a word: the text
+task encodes each distinct chunk once while it remembers it. A cut may fall inside a word: the text
 between the last white space before a join and the first after it is encoded
 again as a whole, and from there on both sides agree with the encoding of the
 uncut text, because no token spans white space.
@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from regimekit.llm.storage import give_back_memory
+
 CHUNK_BITS = 10  # chunks are about 2**10 bytes long
 KEPT_BYTES = 12 << 20  # of words, of runs and of chunks that a worker remembers, twice over
 ENTRY = 200  # bytes that an entry takes besides its contents
@@ -74,6 +76,10 @@ class ChunkEncoder:
             [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(letters.upper() + mark))]
             for mark in ("", ",", ".")
         ] == [[letters], [letters, ","], [letters, "."]] if self.tokenizer.pre_tokenizer else False
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew with nothing encoded."""
         self.words = _Kept(self._encode_word)
         self.runs = _Kept(self._encode_run)
         self.chunks = _Kept(self._encode_chunk)
@@ -131,7 +137,7 @@ class ChunkEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> ChunkEncoder:
-    """One encoder a worker, so that its tasks share what they have encoded."""
+    """One encoder a worker, since a tokenizer takes long to build; each task starts with nothing encoded."""
     return ChunkEncoder(definition)
 
 
@@ -179,6 +185,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, digests_only: bo
                     doc_ids, rows, size = [], [], 0
             if rows:
                 yield results(doc_ids, rows)
+        encoder.forget()
+        give_back_memory()
 
     types = ("string", "string") if digests_only else ("array<int>", "string")
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(

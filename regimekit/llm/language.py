@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regimekit.llm.storage import give_back_memory
 from regimekit.llm.words import WINDOW, hash_window, windows
 
 UNDETERMINED = "und"
@@ -192,12 +193,13 @@ def _pooled(tagger: ByteTagger, texts: list[str | None]) -> Iterator[np.ndarray]
 
 
 def fit_languages(
-    documents: DataFrame, learn: Column, per_language: int = 400, words_each: int = 40
+    documents: DataFrame, learn: Column, per_language: int = 400, pieces_each: int = 40
 ) -> tuple[list[str], ByteTagger | None]:
     """The languages and the network learned from labelled rows for which ``learn`` is true.
 
     At most about ``per_language`` documents of each language are read, and of
-    each at most ``words_each`` words, spread evenly over the whole text.
+    each at most ``pieces_each`` pieces, spread evenly over the whole text. A piece is
+    a word or, as in prediction, a stretch of a longer one.
     """
     labelled = documents.filter(learn).filter("lang is not null and text is not null")
     counts = dict(labelled.groupBy("lang").count().orderBy("lang").collect())
@@ -210,9 +212,10 @@ def fit_languages(
         for batch in batches:
             picked = []
             for text in batch.column("text").to_pylist():
-                words = [w for w in text.split() if _LETTER.search(w)]
-                spread = np.unique(np.linspace(0, len(words) - 1, min(words_each, len(words))).astype(int))
-                picked.append([words[i].encode("utf-8", "surrogatepass")[:UNIT] for i in spread])
+                words = [w.encode("utf-8", "surrogatepass") for w in text.split() if _LETTER.search(w)]
+                pieces = [w[i : i + UNIT] for w in words for i in range(0, len(w), UNIT)]
+                spread = np.unique(np.linspace(0, len(pieces) - 1, min(pieces_each, len(pieces))).astype(int))
+                picked.append([pieces[i] for i in spread])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("at"), batch.column("lang"), pa.array(picked, pa.list_(pa.binary()))],
                 names=["at", "lang", "words"],
@@ -253,6 +256,7 @@ def identify_languages(documents: DataFrame, learn: Column) -> DataFrame:
             else:
                 best = int(total.argmax())
                 found.append((languages[best], float(min(1.0, total[best] / total.sum()))))
+        give_back_memory()
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return (

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regimekit.llm.graph import components
-from regimekit.llm.storage import stored
+from regimekit.llm.storage import give_back_memory, stored
 from regimekit.llm.words import hashed_words, mixed
 
 
@@ -79,6 +79,8 @@ def shingle_sets(documents: DataFrame, width: int, share: float = 1.0) -> DataFr
                 ],
                 names=["doc_id", "n_shingles", "signature", "bits", "shingles"],
             )
+            del batch, kept, values
+        give_back_memory()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, signature long, bits array<long>, shingles array<long>"

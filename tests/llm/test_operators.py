@@ -294,3 +294,15 @@ def test_memory_of_encoded_chunks_is_limited_in_bytes():
         assert kept[b"%06d" % n * 2000] == b"%06d" % n * 8000
         assert sum(len(k) + len(v) for d in (kept, kept.before) for k, v in d.items()) < 2.2 * (1 << 20)
     assert kept.before and len(kept) < 40
+
+
+def test_languages_without_spaces_that_begin_alike(spark):
+    """Two invented languages of one long word each, told apart by what follows a common start."""
+    rng = np.random.default_rng(6)
+    signs = {"xa": "一二三四五六七八", "xb": "七八九十百千万億"}
+    rows = [
+        (i, "天地玄黄宇宙洪荒" + "".join(rng.choice(list(signs[lang]), 60)), lang, None, None)
+        for i, lang in enumerate(["xa", "xb"] * 60)
+    ]
+    found = language.identify_languages(spark.createDataFrame(rows, DOCUMENT), learn=F.col("doc_id") < 80)
+    assert [r.lang for r in found.collect()] == [r.lang_pred for r in found.collect()]
