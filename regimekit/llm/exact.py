@@ -80,7 +80,8 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every document.
 
     Texts are equal when identical after lower-casing A-Z; a null text counts
-    as empty. Of equal texts the one with the largest doc_id is kept. Rows that
+    as empty. Of equal texts the one with the largest doc_id is kept; one
+    without a doc_id only if no other has any. Rows that
     repeat both doc_id and text are one document and give one row; a doc_id
     with several texts gives one row for each. Other columns play no part.
     """
@@ -94,5 +95,5 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     return found.join(groups, ["level", "name"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

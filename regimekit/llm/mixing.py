@@ -80,7 +80,8 @@ def mix_sources(
 
     ``copy`` counts a document's copies from 1. Rows come in random order: they
     are dealt to partitions by ``mix_key``, a hash of seed, doc_id and copy, and
-    sorted by it within each. Rows that repeat a doc_id draw the same number. A
+    sorted by it within each. Rows that repeat a doc_id draw the same number; those
+    without one draw by their text. A
     missing text, an empty table or a source without weight are no error; input
     columns named ``copy`` or ``mix_key`` are replaced.
     """
@@ -91,8 +92,10 @@ def mix_sources(
         ),
         "rates",
     )
+    # Hashes pass over nulls, so the text counts only where there is no id.
+    identity = ["doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))]
     # 53 hashed bits make an even number in [0, 1).
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(2**53))
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(float(2**53))
     copies = F.size(F.filter("_steps", lambda step: step <= F.col("_drawn")))
     return (
         documents.withColumn("_source", F.coalesce("source", F.lit("")))
@@ -101,7 +104,7 @@ def mix_sources(
         .withColumn("_copies", copies)
         .filter("_copies > 0")
         .select(*documents.columns, F.explode(F.expr("sequence(1, _copies)")).alias("copy"))
-        .withColumn("mix_key", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
+        .withColumn("mix_key", F.xxhash64(F.lit(seed + 1), *identity, "copy"))
         .repartition("mix_key")
         .sortWithinPartitions("mix_key")
     )

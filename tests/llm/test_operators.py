@@ -306,3 +306,15 @@ def test_languages_without_spaces_that_begin_alike(spark):
     ]
     found = language.identify_languages(spark.createDataFrame(rows, DOCUMENT), learn=F.col("doc_id") < 80)
     assert [r.lang for r in found.collect()] == [r.lang_pred for r in found.collect()]
+
+
+def test_documents_without_an_id_are_mixed_and_kept_one_by_one(spark):
+    rows = [(None, f"text {i}", None, "s", None) for i in range(400)]
+    documents = spark.createDataFrame(rows, DOCUMENT)
+    mixed = mixing.mix_sources(documents)
+    assert 300 < mixed.count() < 500 and mixed.select("text").distinct().count() > 200
+    some = spark.createDataFrame([(None, "a"), (4, "A"), (None, "b"), (None, "B"), (5, "c")], "doc_id long, text string")
+    got = exact.exact_duplicates(some).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.kept) for r in got) == [
+        (0, 0, True), (0, 4, False), (4, 4, True), (5, 5, True)  # "b" and "B" without ids are one document
+    ]
