@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 from regimekit.llm.storage import stored
 from regimekit.llm.urls import host_of
 
+# As in browsers, a quote holds text together only where a value begins with it.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)", re.S
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 # Elements whose content is no text of the page.
-RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
+RAW = {
+    "script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "annotation", "annotation-xml", "object",
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that stand on lines of their own; the first group also holds other blocks.
 CONTAINERS = {
@@ -39,8 +42,9 @@ BLOCKS = CONTAINERS | {
     "html", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "hr", "address", "figcaption",
     "caption", "thead", "tfoot", "summary", "nav", "header", "footer", "aside", "form", "fieldset", "menu", "dialog",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that hold running text; as additions to an article they need no further proof.
-PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figcaption"}
+PROSE = HEADINGS | {"p", "li", "dt", "dd", "pre", "blockquote", "figcaption"}
 # Elements and names of classes, ids or roles that mark what is not part of an article.
 OUTSIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
 OUTSIDE_NAMES = {
@@ -51,6 +55,8 @@ OUTSIDE_NAMES = {
 }
 # Of these, what can be longer than the article and is still no part of it.
 LONG_OUTSIDE = {"comment", "comments", "consent", "cookie", "cookies", "replies", "respond"}
+# Links in an article count so little that they decide only where a page has no other text.
+LINKED = 1e-6
 # Before such a name they tell how a page looks, as in "no-sidebar".
 STATES = {"no", "has", "with", "without", "hide", "show", "not"}
 
@@ -74,7 +80,16 @@ class Mark:
     within: bool  # whether it stands in an article or main element
     article: bool = False
     main: bool = False
-    size: float = 0.0
+    size: float = 0.0  # of its text, where links count against it
+    length: int = 0
+    anchor: str = ""  # the letters of an id that alone makes it look so, and may be derived from a heading
+    section: bool = False  # whether it is a section that such an id need not make a comment area
+    heading: str = ""  # the letters of the first heading in it
+
+    def own_part(self) -> bool:
+        """Whether it is a part of the article after all, with an id such as "related-work"."""
+        named = self.section or self.heading.startswith(self.anchor)
+        return self.anchor != "" and named and 2 * self.size > self.length
 
 
 @dataclass
@@ -84,6 +99,12 @@ class Page:
     containers: list[Container] = field(default_factory=lambda: [Container("", -1)])
     blocks: list[tuple[int, str, bool]] = field(default_factory=list)  # container, text, whether prose
 
+    def in_article(self, at: int) -> bool:
+        """Whether the container is an article or main element, or stands in one."""
+        while at >= 0 and self.containers[at].tag not in ("article", "main"):
+            at = self.containers[at].parent
+        return at >= 0
+
     def best(self) -> str | None:
         """The path of the container with the most text of its own, part of which its parents share."""
         found = max(self.containers, key=lambda c: c.score)
@@ -125,16 +146,29 @@ class Page:
         return "\n".join(text for at, text, _ in self.blocks if inside[at])
 
 
-def _outside_names(attributes: str) -> set[str]:
-    """The names of ``OUTSIDE_NAMES`` that a class, id or role is, starts with or ends with."""
-    found = set()
-    for value in _NAMES.findall(attributes):
+def _letters(text: str) -> str:
+    return "".join(re.findall("[a-z]+", text.lower()))
+
+
+def _outside_names(attributes: str) -> tuple[set[str], set[str], str]:
+    """The names of ``OUTSIDE_NAMES`` that a class, id or role is, starts or ends with.
+
+    First those that stand for themselves, then those of an id that has other words
+    too, as ids made from headings do, and the letters of that id.
+    """
+    found, doubtful, anchor = set(), set(), ""
+    for kind, value in _NAMES.findall(attributes):
         for name in value.strip("\"'").lower().split():
             parts = [part for part in re.split(r"[^a-z]+", name) if part]
-            found.update(parts[:1])
+            own = set(parts[:1])
             if len(parts) > 1 and parts[-2] not in STATES:
-                found.add(parts[-1])
-    return found & OUTSIDE_NAMES
+                own.add(parts[-1])
+            own &= OUTSIDE_NAMES
+            if own and kind.lower() == "id" and set(parts) - OUTSIDE_NAMES:
+                doubtful, anchor = own, "".join(parts)
+            else:
+                found |= own
+    return found, doubtful, anchor
 
 
 def _outside(marks: list[Mark], blocks: list[tuple[int, str, bool, float, int]], free: bool) -> list[bool]:
@@ -143,20 +177,23 @@ def _outside(marks: list[Mark], blocks: list[tuple[int, str, bool, float, int]],
     A wrapper of the page's main element, of its only articles or of most of
     its text is not. ``free`` tells whether an article stands outside all marks.
     """
-    for *_, weight, mark in blocks:
+    for _, words, _, weight, mark in blocks:
         if mark >= 0:
             marks[mark].size += weight
+            marks[mark].length += len(words)
     for mark in reversed(marks):
         if mark.parent >= 0:
             up = marks[mark.parent]
             up.size += mark.size
+            up.length += mark.length
+            up.heading = mark.heading if mark.heading and not up.heading else up.heading
             up.article |= mark.article
             up.main |= mark.main
     most = sum(weight for *_, weight, _ in blocks) / 2
     found: list[bool] = []
     for mark in marks:
         wrapper = (
-            mark.main or (mark.article and not free)
+            mark.main or (mark.article and not free) or mark.own_part()
             or (mark.wraps and mark.size > most and (mark.within or not free))
         )
         found.append(not wrapper or (mark.parent >= 0 and found[mark.parent]))
@@ -184,6 +221,8 @@ def parse_page(html: str) -> Page:
             element = next((t for t, _, _ in reversed(stack) if t in BLOCKS), "")
             prose = element in PROSE and 2 * linked < len(words)
             blocks.append((at, words, prose, max(0.0, len(words) - 2.0 * linked), mark))
+            if mark >= 0 and element in HEADINGS and not marks[mark].heading:
+                marks[mark].heading = _letters(words)
         text.clear()
         linked = 0
 
@@ -224,7 +263,7 @@ def parse_page(html: str) -> Page:
         if tag in BLOCKS:
             # A new block ends an open paragraph, an item the item before it.
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or (stack[i][0] == tag and tag in ("li", "dt", "dd", "tr", "td")):
+                if stack[i][0] == "p" or stack[i][0] in HEADINGS or (stack[i][0] == tag and tag in ("li", "dt", "dd", "tr", "td")):
                     close(i)
                     break
                 if stack[i][0] in BLOCKS:
@@ -233,8 +272,12 @@ def parse_page(html: str) -> Page:
         if tag in VOID:
             continue
         inner, mark = place()
-        names = _outside_names(found[3]) if tag not in ("html", "body", "main") else set()
+        names, doubtful, anchor = _outside_names(found[3]) if tag not in ("html", "body", "main") else (set(), set(), "")
         within = any(t in ("article", "main") for t, _, _ in stack)
+        if names or not within or tag == "article":
+            names, anchor = names | doubtful, ""
+        elif tag not in HEADINGS:  # the id of a heading in an article is made from its text
+            names = doubtful
         if tag in ("article", "main"):
             # An article that is itself a comment or a promotion tells nothing about its wrappers.
             if mark < 0:
@@ -247,7 +290,8 @@ def parse_page(html: str) -> Page:
             if tag not in BLOCKS:
                 end_block()
             wraps = tag in ("form", "head") or (tag not in OUTSIDE and tag != "header" and not names & LONG_OUTSIDE)
-            marks.append(Mark(mark, wraps, within))
+            section = tag == "section" and not names & LONG_OUTSIDE
+            marks.append(Mark(mark, wraps, within, anchor="" if tag in OUTSIDE else anchor, section=section))
             mark = len(marks) - 1
         if tag in CONTAINERS:
             named = _CLASS.search(found[3])
@@ -262,6 +306,8 @@ def parse_page(html: str) -> Page:
         if mark >= 0 and outside[mark]:
             continue
         page.blocks.append((at, words, prose))
+        if not weight and page.in_article(at):
+            page.containers[at].score += len(words) * LINKED
         while at >= 0 and weight >= 1:
             page.containers[at].score += weight
             at, weight = page.containers[at].parent, weight * 0.4
@@ -283,7 +329,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     notices, adverts, forms, scripts and comments: blocks in page order, one on
     each line, white space inside them made one space. A null page is empty and
     has the text ''. Pages without a host vote as one. ``path`` is the host's
-    winning path. Other columns play no part.
+    winning path. Rows with the same id are pages of their own. Other columns
+    play no part.
     """
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
 

@@ -225,6 +225,33 @@ def test_page_text_beside_the_best_container(wrapper, inner, want):
     assert pages.extract_text(html, pages.parse_page(html).best()).split("\n") == want
 
 
+LINKS = "<ul>" + '<li><a href="/">Elsewhere</a></li>' * 9 + "</ul>"
+
+
+@pytest.mark.parametrize("inner, want", [
+    ('<h2 id="related-work">Related work</h2><p>A</p><h2 id="social-impact">Social impact</h2>', ["Related work", "A", "Social impact"]),
+    ('<section id="related-work"><h2>Related work</h2><p>A</p></section>', ["Related work", "A"]),
+    ('<div id="comment-on-method"><h2>Comment on method</h2><p>A</p></div>', ["Comment on method", "A"]),
+    ('<section id="related-posts"><h2>Related posts</h2>' + LINKS + "</section>", []),
+    ('<section id="comment-area"><h2>Comments</h2><p>A</p></section>', []),
+    ('<div id="ad-slot"><p>Buy</p></div><div data-id="ad"><p>A</p></div>', ["A"]),
+    ('<p class="a"">A</p><p title="x > y">B</p><p class=\'c\'\'>C</p>', ["A", "B", "C"]),
+    ('<p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> be</p>', ["Let x=1 be"]),
+])
+def test_page_text_keeps_parts_of_the_article(inner, want):
+    html = f"<body><nav>Menu</nav><article><h1>Title</h1><p>{LONG}</p>{inner}</article><footer>Imprint</footer>"
+    assert pages.extract_text(html, pages.parse_page(html).best()).split("\n") == ["Title", LONG.strip(), *want]
+
+
+def test_page_text_of_links_and_of_a_very_long_page(spark):
+    links = f"<nav>{LINKS}</nav><article>{LINKS}</article><footer>Imprint</footer>"
+    long = "<article>" + "<p>" + LONG * 20_000 + "<p>End</article>"
+    frame = spark.createDataFrame([(1, None, links), (2, "u", long), (2, "u", long)], "page_id long, url string, html string")
+    got = pages.main_text(frame).collect()
+    assert sorted((r.page_id, len(r.text)) for r in got) == [(1, 9 * 10 - 1), *[(2, len(LONG) * 20_000 + 3)] * 2]
+    assert pages.main_text(frame.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("wrapper", [
     'div class="layout no-sidebar"', 'div class="has-banner"', 'div class="page-widget-container"', 'div id="widget"', "form",
 ])
