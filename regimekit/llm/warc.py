@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -32,14 +33,18 @@ INDEX = "page_id long, bundle string, frame int, offset long, length long"
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
-    """A ``response`` record, or a ``revisit`` without the payload where ``refers_to`` names its response."""
+def record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
+    """A ``response`` record, or a ``revisit`` without the payload where ``refers_to`` names its response.
+
+    A page without an id gets a random record id.
+    """
     repeat = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if repeat else http + payload
-    target = quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else f"urn:page:{page_id}"
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
+    target = quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else name
     lines = [
-        "WARC/1.1", f"WARC-Type: {'revisit' if repeat else 'response'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+        "WARC/1.1", f"WARC-Type: {'revisit' if repeat else 'response'}", f"WARC-Record-ID: <{name}>",
         f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
     ]
@@ -57,7 +62,11 @@ def parse_record(data: bytes) -> dict:
     head, block = data.split(b"\r\n\r\n", 1)
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, payload = block[: int(fields["Content-Length"])].split(b"\r\n\r\n", 1)
-    number = lambda name: int(fields[name].removeprefix("<urn:page:").rstrip(">")) if name in fields else None
+
+    def number(name: str) -> int | None:
+        value = fields.get(name, "")
+        return int(value.removeprefix("<urn:page:").rstrip(">")) if value.startswith("<urn:page:") else None
+
     return {
         "page_id": number("WARC-Record-ID"), "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
         "url": fields["WARC-Target-URI"], "payload": payload,
@@ -66,6 +75,11 @@ def parse_record(data: bytes) -> dict:
     }
 
 
+def _file_system(name: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path as Spark writes it, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/(?!/)", "file:///", name)))
+
+
 class BundleWriter:
     """One bundle: records go into frames, the seek table follows at the end."""
 
@@ -73,7 +87,7 @@ class BundleWriter:
         # A new name for every attempt: a task that is run again never meets
         # the file of the one that was lost, and only the index names bundles.
         self.name = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        system, path = fs.FileSystem.from_uri(self.name)
+        system, path = _file_system(self.name)
         system.create_dir(path.rsplit("/", 1)[0], recursive=True)
         self.file = system.open_output_stream(path, compression=None)
         self.frames: list[tuple[int, int]] = []
@@ -108,7 +122,7 @@ class BundleReader:
     """Random access to a bundle; the frame read last is kept."""
 
     def __init__(self, name: str):
-        system, path = fs.FileSystem.from_uri(name)
+        system, path = _file_system(name)
         self.file = system.open_input_file(path)
         size = self.file.size()
         count, _, magic = struct.unpack("<IBI", self.file.read_at(9, size - 9))
@@ -134,8 +148,10 @@ def write_archive(pages: DataFrame, folder: str, date: str | None = None) -> Dat
 
     The payload is the page in UTF-8; a null page is empty. Of pages with equal
     payloads of at least ``LEAST_REPEAT`` bytes the one with the largest page_id
-    is a response and the others revisit it. A null URL becomes ``urn:page:<id>``.
-    ``folder`` must be one that all executors share. Other columns play no part.
+    is a response and the others revisit it; rows that share this id are all
+    responses. A page without an id revisits like any other; where no equal page has
+    an id, all are responses. A null URL becomes the record's id. ``folder`` must be
+    one that all executors share. Other columns play no part.
     """
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")).withColumns(
@@ -143,7 +159,8 @@ def write_archive(pages: DataFrame, folder: str, date: str | None = None) -> Dat
     )
     repeats = stored(
         rows.filter(F.col("size") >= LEAST_REPEAT).groupBy("digest", "size")
-        .agg(F.max("page_id").alias("response"), F.min("page_id").alias("least")).filter("response <> least").drop("least"),
+        .agg(F.max("page_id").alias("response"), F.min("page_id").alias("least"), F.count_if(F.col("page_id").isNull()).alias("unnamed"))
+        .filter("response <> least or unnamed > 0").select("digest", "size", "response"),
         "repeats",
     )
 
@@ -156,17 +173,17 @@ def write_archive(pages: DataFrame, folder: str, date: str | None = None) -> Dat
                     if bundle:
                         bundle.close()
                     bundle = BundleWriter(folder)
-                refers_to = None if pd.isna(page.refers_to) else int(page.refers_to)
-                places.append((page.page_id, *bundle.add(record(
-                    page.page_id, page.url, page.html.encode("utf-8", "surrogatepass"), page.digest, refers_to, date
+                places.append((page.page_id and int(page.page_id), *bundle.add(record(
+                    page.page_id, page.url, page.html.encode("utf-8", "surrogatepass"), page.digest, page.refers_to, date
                 ))))
-            yield pd.DataFrame(places, columns=["page_id", "bundle", "frame", "offset", "length"])
+            yield pd.DataFrame(places, columns=["page_id", "bundle", "frame", "offset", "length"], dtype=object).astype({"page_id": "Int64"})
         if bundle:
             bundle.close()
 
-    response = F.when(F.col("response") != F.col("page_id"), F.col("response"))
+    # Ids travel as text, since pandas would turn a column with nulls into doubles.
+    response = F.when(~F.col("response").eqNullSafe(F.col("page_id")), F.col("response"))
     marked = rows.join(repeats, ["digest", "size"], "left").select(
-        "page_id", "url", "html", "digest", response.cast("string").alias("refers_to")
+        F.col("page_id").cast("string"), "url", "html", "digest", response.cast("string").alias("refers_to")
     )
     return stored(marked.mapInPandas(write, INDEX), "index")
 
@@ -193,7 +210,7 @@ def read_archive(index: DataFrame) -> DataFrame:
                 ):
                     raise ValueError(f"record {one['page_id']} in {name} is damaged")
                 found.append(one)
-            yield pd.DataFrame(found).astype({"refers_to": "Int64"}) if found else frame.iloc[:0].reindex(
+            yield pd.DataFrame(found, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"}) if found else frame.iloc[:0].reindex(
                 columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
             )
 
@@ -203,5 +220,9 @@ def read_archive(index: DataFrame) -> DataFrame:
 
 
 def archive_folder(spark: SparkSession) -> str:
-    """A new folder for bundles under the shared checkpoint folder."""
-    return shared_folder(spark, "warc")
+    """A new folder for bundles under the shared checkpoint folder, named with its file system.
+
+    Bundles are written without Spark's own writers, which alone know the cluster's default file system.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(shared_folder(spark, "warc"))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
