@@ -33,6 +33,12 @@ def features(words: np.ndarray) -> np.ndarray:
     return (np.concatenate([mixed(words), pairs]) >> np.uint64(64 - BITS)).astype(np.int32)
 
 
+def counted(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct features of a text and their values: how often each occurs, over the square root of their number."""
+    at, times = np.unique(found, return_counts=True)
+    return at, (times / np.sqrt(max(len(found), 1))).astype(np.float32)
+
+
 def _score(weights: np.ndarray, found: np.ndarray) -> float:
     """Probability of label 1: the mean feature weight, scaled by the square root of their number."""
     margin = weights[-1] + weights[found].sum() / np.sqrt(max(len(found), 1))
@@ -40,16 +46,16 @@ def _score(weights: np.ndarray, found: np.ndarray) -> float:
 
 
 def fit_ftrl(
-    examples: list[tuple[np.ndarray, int]], alpha: float = 0.3, beta: float = 1.0, l1: float = 0.02, l2: float = 1.0,
+    examples: list[tuple[np.ndarray, np.ndarray, int]], alpha: float = 0.3, beta: float = 1.0, l1: float = 0.02, l2: float = 1.0,
     passes: int = 3,
 ) -> np.ndarray:
-    """Weights (the last is the bias) learned from (features, label) pairs in their order.
+    """Weights (the last is the bias) learned from (features, values, label) triples in their order.
 
     Labels weigh the same in total, however unequal their numbers. Without
     examples all weights are 0, which scores every text 0.5.
     """
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
-    counts = np.bincount([y for _, y in examples], minlength=2)
+    counts = np.bincount([y for *_, y in examples], minlength=2)
     share = len(examples) / (2 * np.maximum(counts, 1))
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -57,10 +63,8 @@ def fit_ftrl(
         return -shrunk / ((beta + np.sqrt(n[at])) / alpha + l2)
 
     for _ in range(passes):
-        for found, label in examples:
-            at, times = np.unique(found, return_counts=True)
-            at = np.append(at, 1 << BITS)
-            x = np.append(times / np.sqrt(max(len(found), 1)), 1.0)
+        for found, values, label in examples:
+            at, x = np.append(found, 1 << BITS), np.append(values.astype(float), 1.0)
             w = weights(at)
             p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
             g = (p - label) * share[label] * x
@@ -69,8 +73,8 @@ def fit_ftrl(
     return weights(slice(None))
 
 
-def _sampled(texts: DataFrame, labels: DataFrame, sample: int) -> list[tuple[np.ndarray, int]]:
-    """Features and label of at most about ``sample`` documents per label, in hashed order.
+def _sampled(texts: DataFrame, labels: DataFrame, sample: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """All features, their values and the label of at most about ``sample`` documents per label, in hashed order.
 
     Only ids meet all labels; the texts meet the few chosen ones, which are broadcast.
     """
@@ -83,22 +87,24 @@ def _sampled(texts: DataFrame, labels: DataFrame, sample: int) -> list[tuple[np.
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                # A long text is represented by as many features as 2,000 words have.
-                f if len(f) <= 4000 else f[np.linspace(0, len(f) - 1, 4000).astype(int)]
-                for f in map(features, hashed_words(batch.column("text").to_pylist(), PUNCTUATED))
-            ]
+            found = [counted(features(words)) for words in hashed_words(batch.column("text").to_pylist(), PUNCTUATED)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("at"), batch.column("label"), pa.array(found, pa.list_(pa.int32()))],
-                names=["at", "label", "found"],
+                [
+                    batch.column("at"), batch.column("label"),
+                    pa.array([at for at, _ in found], pa.list_(pa.int32())), pa.array([x for _, x in found], pa.list_(pa.float32())),
+                ],
+                names=["at", "label", "found", "values"],
             )
 
     chosen = labels.withColumn("at", order).filter(F.col("at") < share).join(ids, "doc_id", "left_semi")
     rows = (
         texts.join(F.broadcast(chosen), "doc_id").select("at", "label", "text")
-        .mapInArrow(run, "at double, label int, found array<int>").toArrow().sort_by("at")
+        .mapInArrow(run, "at double, label int, found array<int>, values array<float>").toArrow().sort_by("at")
     )
-    return [(f.values.to_numpy(), y.as_py()) for f, y in zip(rows["found"], rows["label"])]
+    return [
+        (f.values.to_numpy(), x.values.to_numpy(), y.as_py())
+        for f, x, y in zip(rows["found"], rows["values"], rows["label"])
+    ]
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame, learn: Column, sample: int = SAMPLE) -> DataFrame:
@@ -106,7 +112,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn: Column, sampl
 
     ``labels`` holds ``doc_id`` and ``quality`` (0 or 1; other values are left
     out). Only documents for which ``learn`` is true are learned from, at most
-    about ``sample`` of each label. ``score`` is the probability of quality 1;
+    about ``sample`` of each label, but from the whole of their texts; a document
+    with several labels counts once for each. ``score`` is the probability of quality 1;
     a null or empty text gets that of a text without words.
     """
     texts = documents.filter(learn).select("doc_id", "text")

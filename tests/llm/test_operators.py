@@ -183,6 +183,15 @@ def test_quality_of_unseen_texts(spark):
     assert 0 <= got[400].score <= 1
     blank = quality.quality_scores(frame, labels, F.lit(False)).first()
     assert (blank.score, blank.predicted) == (0.5, 1)
+    assert quality.quality_scores(frame.limit(0), labels, F.lit(True)).count() == 0
+
+
+def test_quality_is_learned_from_whole_long_texts(spark):
+    # One sign near the end of 4,001 words tells good texts from others.
+    texts = [f"{'w ' * (3990 + i % 7)}{'good' if i % 2 else 'bad'} {'w ' * 10}" for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)] * 2, "doc_id long, quality int")
+    got = quality.quality_scores(_documents(spark, texts), labels, F.col("doc_id") < 40).collect()
+    assert len(got) == 60 and np.mean([r.score for r in got if r.doc_id % 2]) > np.mean([r.score for r in got if not r.doc_id % 2])
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -198,6 +207,17 @@ def test_archive_round_trip(spark, tmp_path):
     assert warc.read_archive(warc.write_archive(frame.limit(0), f"file://{tmp_path}/e")).count() == 0
 
 
+def test_archive_of_pages_without_or_with_repeated_ids(spark, tmp_path):
+    a, b, big = "a" * 1000, "b" * 1000, 2**60 + 1
+    rows = [(None, None, a), (big, "u", a), (big, "u", a), (None, "u", b), (None, "u", b), (None, "u", "short")]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = warc.read_archive(warc.write_archive(frame, f"file:{tmp_path}/w")).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in got) == [
+        (0, "response", 0, 5), (0, "response", 0, 1000), (0, "response", 0, 1000), (0, "revisit", big, 1000),
+        (big, "response", 0, 1000), (big, "response", 0, 1000),
+    ]
+
+
 PAGE = (
     '<html><body><header><a href="/">Home</a></header><div id="sidebar">{0} aside</div><div class="post-{0} text">'
     '<h1>Title {0}</h1><p>One <i>two</i>\n &amp; three<br>four<p>Five<div class="comments"><p>A reader writes</p></div></div>'
