@@ -20,6 +20,7 @@ from regimekit.operators import gold as gold_ops
 from regimekit.operators import history as history_ops
 from regimekit.operators import ingest as ingest_ops
 from regimekit.operators import known as known_ops
+from regimekit.operators import leading as leading_ops
 from regimekit.operators import monitoring as monitoring_ops
 from regimekit.operators import outlook as outlook_ops
 from regimekit.operators import prices as price_ops
@@ -379,6 +380,18 @@ def late_month_estimate(spark: SparkSession, root: str) -> DataFrame:
     return outlook_ops.late_month_estimates(_clean(spark, root), as_of)
 
 
+def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Observations whose published value was changed later, and by how much."""
+    return monitoring_ops.observation_revisions(_clean(spark, root))
+
+
+def leading_series(spark: SparkSession, root: str) -> DataFrame:
+    """For every series that another one leads, the strongest leader and how many months ahead it is."""
+    store = store_for(spark, root, "leading_series")
+    ranks = store.publish(leading_ops.movement_ranks(_monthly(spark, root)), "silver", "movement_ranks", register=False)
+    return leading_ops.leading_series(ranks)
+
+
 def common_factors(spark: SparkSession, root: str) -> DataFrame:
     """The three movements that most series share, month by month."""
     as_of, _ = run_parameters(spark)

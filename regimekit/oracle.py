@@ -15,6 +15,7 @@ from regimekit.operators import (
     history,
     ingest,
     known,
+    leading,
     monitoring,
     outlook,
     prices,
@@ -93,6 +94,8 @@ def oracle_queries() -> dict[str, str]:
         "stream_silent_series": silence.SILENT_SERIES_SQL,
         "series_freshness": monitoring.SERIES_FRESHNESS_SQL,
         "regime_transitions": monitoring.REGIME_TRANSITIONS_SQL,
+        "observation_revisions": monitoring.OBSERVATION_REVISIONS_SQL,
+        "leading_series": leading.LEADING_SERIES_SQL,
         "price_returns": prices.PRICE_RETURNS_SQL,
         "prices_with_known_indicators": known.PRICES_WITH_KNOWN_INDICATORS_SQL,
         "seasonally_adjusted": seasonal.SEASONALLY_ADJUSTED_SQL,

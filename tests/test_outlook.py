@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from regimekit.operators.clean import clean_indicators
+from regimekit.operators.leading import leading_series, movement_ranks
 from regimekit.operators.outlook import common_factors, exact_medians, late_month_estimates
 from regimekit.schemas import OBSERVATIONS
 
@@ -50,6 +51,25 @@ def test_estimates_follow_the_series_that_reported(spark):
             assert error < 0.2 * abs(row.previous_value - truth[row.indicator_id]) or error < 0.5
 
 
+@pytest.mark.parametrize("block", [2, 1000])
+def test_leaders_are_found_across_blocks(spark, block):
+    rng = np.random.default_rng(4)
+    moves = rng.normal(0, 3, 90)
+    rows = []
+    for name, own in {
+        "A": moves, None: np.roll(moves, 4), "B": -np.roll(moves, 7), "FLAT": moves * 0, "SHORT": moves[:59],
+    }.items():
+        values = 100 * np.cumprod(1 + np.concatenate([[0], own]) / 100)
+        rows += [(name, _month(n), float(v)) for n, v in enumerate(values)]
+    monthly = spark.createDataFrame(rows, "indicator_id string, month date, current_value double")
+    ranks = movement_ranks(monthly)
+    found = {r.indicator_id: r for r in leading_series(ranks, block).collect()}
+    assert (found[None].leader_id, found[None].lag_months) == ("A", 4) and found[None].correlation > 0.99
+    assert (found["B"].leader_id, found["B"].lag_months) == (None, 3) and found["B"].correlation < -0.99
+    assert not {"FLAT", "SHORT"} & ({r.leader_id for r in found.values()} | set(found))
+    assert leading_series(ranks.limit(0)).count() == 0
+
+
 def test_factors_are_the_principal_components(spark):
     rng = np.random.default_rng(3)
     shared = rng.normal(size=(2, 53))
