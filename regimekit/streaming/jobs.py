@@ -10,8 +10,9 @@ up where it stopped without losing or repeating rows:
   no watermark: a row loaded years late still updates its month. State holds
   one exact sum and count per key, so it grows with series x months, not
   with rows. Each micro-batch merges the keys it changed into a new version
-  of a snapshot table; the version is tagged with the batch id, so a
-  replayed batch finds its version and does not merge twice. Superseded
+  of a snapshot table; the version is tagged with the stream's own id and the
+  batch id, so a replayed batch finds its version and does not merge twice, and
+  a stream with a new checkpoint starts from nothing. Superseded
   snapshots the running query wrote itself are pruned, keeping two.
 * Decisions are recomputed from that snapshot after each micro-batch (lags,
   scores and the gold aggregate run over monthly rows only) and published as
@@ -53,17 +54,19 @@ MONTHLY = ("silver", "monthly_mean_snapshot")
 DECISIONS = ("decisions", "decision_monthly_regime")
 STAGED = ("staging", "landed_batches")
 SERIES_COUNTS = ("staging", "landed_series_counts")
+BATCH_BYTES = 64 << 30
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """A stream over the Parquet files arriving in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A stream over the Parquet files arriving in ``folder``, oldest first.
+
+    With ``files_per_batch`` None a micro-batch takes files up to ``BATCH_BYTES``,
+    which suits feeds of many files.
+    """
+    most = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*most).parquet(folder)
 
 
 def _run_to_end(writer, checkpoint: str) -> None:
@@ -80,7 +83,7 @@ def _stream_filter(
     transform: Callable[[DataFrame], DataFrame],
     output: str,
     checkpoint: str,
-    files_per_batch: int,
+    files_per_batch: int | None,
 ) -> DataFrame:
     stream = transform(read_arrivals(spark, arrivals, schema, files_per_batch))
     _run_to_end(stream.writeStream.format("parquet").option("path", output), checkpoint)
@@ -88,7 +91,7 @@ def _stream_filter(
 
 
 def stream_clean_indicators(
-    spark: SparkSession, arrivals: str, output: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, arrivals: str, output: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Keep bronze observations current as raw observation files arrive."""
     return _stream_filter(
@@ -97,7 +100,7 @@ def stream_clean_indicators(
 
 
 def stream_clean_prices(
-    spark: SparkSession, arrivals: str, output: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, arrivals: str, output: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Keep bronze prices current as raw price files arrive."""
     return _stream_filter(
@@ -111,14 +114,23 @@ def _current_or_empty(store: TableStore, table: tuple[str, str], schema: StructT
     return current if current is not None else store.spark.createDataFrame([], schema)
 
 
-def _batch_key(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the running query in its checkpoint; it outlives restarts."""
+    return spark.read.json(f"{checkpoint}/metadata").first()["id"].replace("-", "")
+
+
+def _batch_key(batch_id: int, stream: str = "") -> str:
+    return f"{stream}b{batch_id:012d}"
 
 
-def _previous_snapshot(store: TableStore, batch_id: int) -> DataFrame | None:
+def _of_stream(key: str, stream: str) -> bool:
+    return key[: -len(_batch_key(0))] == stream
+
+
+def _previous_snapshot(store: TableStore, batch_id: int, stream: str) -> DataFrame | None:
     earlier = [
         token for token in store.versions(*MONTHLY)
-        if token.rsplit("-", 1)[-1] < _batch_key(batch_id)
+        if _of_stream(token.rsplit("-", 1)[-1], stream) and token.rsplit("-", 1)[-1] < _batch_key(batch_id, stream)
     ]
     if not earlier:
         return None
@@ -140,17 +152,17 @@ def _process_whole_batch(updates: DataFrame) -> None:
     )
 
 
-def merge_monthly(store: TableStore, updates: DataFrame, batch_id: int) -> DataFrame:
-    """Fold one micro-batch's changed (series, month) means into the snapshot."""
+def merge_monthly(store: TableStore, updates: DataFrame, batch_id: int, stream: str = "") -> DataFrame:
+    """Fold one micro-batch's changed (series, month) means into the snapshot of its stream."""
     _process_whole_batch(updates)
-    key = _batch_key(batch_id)
+    key = _batch_key(batch_id, stream)
     done = store.run_version_path(*MONTHLY, key)
     if done is not None:
         # A replayed batch: its merge is already stored, but the state stages
         # must still run so the state store commits this batch again.
         updates.write.format("noop").mode("overwrite").save()
         return store.spark.read.parquet(done)
-    previous = _previous_snapshot(store, batch_id)
+    previous = _previous_snapshot(store, batch_id, stream)
     # The batch is read twice below (anti-join and union); keep it so its
     # stateful plan runs once.
     updates = updates.persist()
@@ -179,13 +191,13 @@ def stream_monthly_mean(
     arrivals: str,
     store: TableStore,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Maintain every series' monthly mean as observation files arrive."""
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        merge_monthly(store, updates, batch_id)
+        merge_monthly(store, updates, batch_id, _stream_id(spark, checkpoint))
 
     stream = _monthly_stream(spark, arrivals, files_per_batch, rules)
     _run_to_end(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
@@ -200,42 +212,42 @@ def stream_regime_decisions(
     checkpoint: str,
     as_of: dt.date,
     run_ts: dt.datetime,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep the decision table current as observation files arrive.
 
     Late rows revise their month and, through the snapshot, every lag and
-    score that depends on it.
+    score that depends on it. A restart without new files decides anew too, since
+    the run parameters and the config may have changed.
     """
+    decided = False
 
-    def decide(updates: DataFrame, batch_id: int) -> None:
-        key = _batch_key(batch_id)
-        monthly = merge_monthly(store, updates, batch_id)
-        if store.run_version_path(*DECISIONS, key) is not None:
-            return
+    def decisions(monthly: DataFrame) -> DataFrame:
         signals = signals_from_monthly(monthly, as_of, rules)
         gold = regime_inputs(scored_signals(signals, config, rules), run_ts, rules)
-        store.publish(regime_decisions(gold, as_of, run_ts, rules), *DECISIONS, run_key=key)
+        return regime_decisions(gold, as_of, run_ts, rules)
+
+    def decide(updates: DataFrame, batch_id: int) -> None:
+        nonlocal decided
+        stream_id = _stream_id(spark, checkpoint)
+        monthly = merge_monthly(store, updates, batch_id, stream_id)
+        store.publish(decisions(monthly), *DECISIONS, run_key=_batch_key(batch_id, stream_id))
         store.prune_own_versions(*DECISIONS)
+        decided = True
 
     stream = _monthly_stream(spark, arrivals, files_per_batch, rules)
     _run_to_end(stream.writeStream.outputMode("update").foreachBatch(decide), checkpoint)
-    empty = spark.createDataFrame([], stream.schema)
-    schema = regime_decisions(
-        regime_inputs(scored_signals(signals_from_monthly(empty, as_of, rules), config, rules),
-                      run_ts, rules),
-        as_of, run_ts, rules,
-    ).schema
-    return _current_or_empty(store, DECISIONS, schema)
+    monthly = store.read(*MONTHLY)
+    if not decided and monthly is not None:
+        return store.publish(decisions(monthly), *DECISIONS)
+    return _current_or_empty(store, DECISIONS, decisions(spark.createDataFrame([], stream.schema)).schema)
 
 
-def _batch_versions(store: TableStore, table: tuple[str, str]) -> dict[str, str]:
-    """Batch key to the path of that batch's newest complete version."""
-    paths = {}
-    for token in store.versions(*table):
-        paths[token.rsplit("-", 1)[-1]] = store.version_path(*table, token)
-    return paths
+def _batch_versions(store: TableStore, table: tuple[str, str], stream: str = "") -> dict[str, str]:
+    """Batch key to the path of that batch's newest complete version, for the batches of a stream."""
+    keys = {token: token.rsplit("-", 1)[-1] for token in store.versions(*table)}
+    return {key: store.version_path(*table, token) for token, key in keys.items() if _of_stream(key, stream)}
 
 
 def stage_landed_batch(
@@ -245,6 +257,7 @@ def stage_landed_batch(
     config: DataFrame,
     as_of: dt.date,
     rules: Rules = DEFAULT_RULES,
+    stream: str = "",
 ) -> None:
     """Stage one micro-batch of the feed and publish the report as it stands.
 
@@ -253,13 +266,13 @@ def stage_landed_batch(
     skipped when a replayed batch finds them stored. The ingest report is
     judged on the counts of everything landed so far.
     """
-    key = _batch_key(batch_id)
+    key = _batch_key(batch_id, stream)
     if store.run_version_path(*STAGED, key) is None:
         store.publish(batch, *STAGED, run_key=key, register=False)
     if store.run_version_path(*SERIES_COUNTS, key) is not None:
         return
     counts = series_counts(parse_landed_rows(batch), as_of, rules)
-    stored = _batch_versions(store, SERIES_COUNTS)
+    stored = _batch_versions(store, SERIES_COUNTS, stream)
     earlier = sorted(k for k in stored if k < key)
     if earlier:
         counts = add_series_counts(store.spark.read.parquet(stored[earlier[-1]]), counts)
@@ -279,7 +292,7 @@ def stream_ingest_landed(
     checkpoint: str,
     as_of: dt.date,
     run_ts: dt.datetime,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     rules: Rules = DEFAULT_RULES,
 ) -> LoadResult:
     """Land the text feed as files arrive, keeping the ingest report current.
@@ -292,17 +305,19 @@ def stream_ingest_landed(
     """
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        stage_landed_batch(store, batch, batch_id, config, as_of, rules)
+        stage_landed_batch(store, batch, batch_id, config, as_of, rules, _stream_id(spark, checkpoint))
 
     landed = read_arrivals(spark, arrivals, LANDED, files_per_batch)
     _run_to_end(landed.writeStream.foreachBatch(stage), checkpoint)
 
-    staged = list(_batch_versions(store, STAGED).values())
+    stream = _stream_id(spark, checkpoint)
+    staged = list(_batch_versions(store, STAGED, stream).values())
     if staged:
         feed = spark.read.schema(LANDED).parquet(*staged)
     else:
         feed = spark.createDataFrame([], LANDED)
-    counts_path = store.current_path(*SERIES_COUNTS)
+    counted = _batch_versions(store, SERIES_COUNTS, stream)
+    counts_path = counted[max(counted)] if counted else None
     counts = (
         spark.read.parquet(counts_path)
         if counts_path

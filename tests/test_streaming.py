@@ -64,6 +64,25 @@ def test_decisions_stream_equals_batch(spark):
     assert diff_rows(got.collect(), expected.collect()) == []
 
 
+def test_new_checkpoints_and_run_parameters_take_effect(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    store = TableStore(spark, f"{scratch}/warehouse")
+
+    def run(arrivals, checkpoint, as_of):
+        return streaming.stream_regime_decisions(
+            spark, f"{scratch}/{arrivals}", config(spark), store, f"{scratch}/{checkpoint}", as_of, RUN_TS, files_per_batch=None
+        ).collect()
+
+    _arrive(spark, f"{scratch}/a", _rows(0.0))
+    _arrive(spark, f"{scratch}/b", _rows(0.0)[:18])
+    first = run("a", "one", AS_OF)
+    later = run("a", "one", dt.date(2026, 12, 15))
+    assert 0 < len(later) < len(first)
+    run("b", "two", AS_OF)  # another feed on the same store
+    expected = monthly_mean(clean_indicators(observations(spark, _rows(0.0)[:18])))
+    assert diff_rows(store.read(*streaming.MONTHLY).collect(), expected.collect()) == []
+
+
 def test_bronze_stream_keeps_repeats_once(spark):
     scratch = tempfile.mkdtemp(prefix="stream-")
     arrivals = f"{scratch}/in"
