@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from regimekit.operators.clean import clean_indicators
+from regimekit.operators import leading
 from regimekit.operators.leading import leading_series, movement_ranks
 from regimekit.operators.outlook import common_factors, exact_medians, late_month_estimates
 from regimekit.schemas import OBSERVATIONS
@@ -70,6 +72,33 @@ def test_leaders_are_found_across_blocks(spark, block):
     assert leading_series(ranks.limit(0)).count() == 0
 
 
+def test_few_pairs_are_correlated_to_find_the_strongest_leads(monkeypatch):
+    rng, rows = np.random.default_rng(6), []
+    for s in range(400):
+        months = np.sort(rng.choice(100, 100 - s % 3, replace=False))
+        rows.append((f"S{s:03}", months, 2 * rng.permutation(len(months)) + 2))
+    series = pd.DataFrame(rows, columns=["indicator_id", "months", "places"])
+    counted, whole = [], leading._correlations
+    monkeypatch.setattr(leading, "TILE", 50)
+    monkeypatch.setattr(leading, "_correlations", lambda *sides: counted.append(whole(*sides)) or counted[-1])
+    found = leading._strongest((0, 0), series, series).set_index("indicator_id")
+    assert sum(r.size for r in counted) < 400 * 400 * 12 / 3
+
+    places = np.full((400, 100), np.nan)
+    for at, (_, months, own) in enumerate(rows):
+        places[at, months] = own
+    frame = lambda part: pd.DataFrame(part.T)
+    for at in (0, 1, 2, 200):
+        best = (0, None, 0)
+        for lag in range(1, 13):
+            now = frame(places).corrwith(pd.Series(places[at]), axis=0).abs()
+            r = frame(places[:, :-lag]).corrwith(pd.Series(places[at, lag:]), axis=0)
+            r[(r.abs() <= now) | (r.index == at)] = 0
+            best = max(best, (r.abs().max(), f"S{r.abs().idxmax():03}", lag), key=lambda lead: lead[0])
+        row = found.loc[f"S{at:03}"]
+        assert (row.leader_id, row.lag_months) == best[1:] and abs(abs(row.correlation) - best[0]) < 1e-9
+
+
 def test_factors_are_the_principal_components(spark):
     rng = np.random.default_rng(3)
     shared = rng.normal(size=(2, 53))
