@@ -33,6 +33,7 @@ from regimekit.llm.words import hashed_words, mixed
 
 
 BITMAP = 8  # longs in the bitmap of a set
+ROWS = 500  # texts whose sets a worker holds at once
 
 
 def _set_of(words: np.ndarray, width: int) -> np.ndarray:
@@ -62,7 +63,7 @@ def shingle_sets(documents: DataFrame, width: int, share: float = 1.0) -> DataFr
     below = int(share * 2**64) - 2**63
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             sizes, signatures, bits, kept = [], [], [], []
             for words in hashed_words(batch.column("text").to_pylist()):
                 found = _set_of(words, width)
