@@ -4,8 +4,8 @@ The feed is one scan of landed text files, not one request per series. A
 series is judged on all of its landed rows by a grouped aggregate (partial
 counts before the shuffle, so a hot series costs one row per map task); the
 judgement, one row per configured series, is then joined back to the rows.
-That join is on the provider id and keeps only the judged side in memory, so the
-landed rows are never sorted; adaptive execution splits a hot series' partition.
+That join is on the provider id: adaptive execution broadcasts the judged
+side when it is small and splits a hot series' partition when it is not.
 """
 
 from __future__ import annotations
@@ -241,15 +241,6 @@ def ingest_report(
     )
 
 
-def _of_series(rows: DataFrame, judged: DataFrame, status: str) -> DataFrame:
-    """``rows`` of the series judged ``status``, once per config row, with its ``indicator_id``.
-
-    Each task holds its share of the judged series and reads the rows past them.
-    """
-    series = judged.where(F.col("status") == status).select("indicator_id", "fred_series_id")
-    return rows.join(series.hint("shuffle_hash"), F.col("series_id") == F.col("fred_series_id"))
-
-
 def failed_series_rows(landed: DataFrame, config: DataFrame) -> DataFrame:
     """Quarantine: landed rows of malformed series, text unchanged, with a reason.
 
@@ -257,7 +248,10 @@ def failed_series_rows(landed: DataFrame, config: DataFrame) -> DataFrame:
     here); each malformed config row repeats its series' rows.
     """
     status = landed_status(F.col("observation_date"), F.col("value"))
-    return _of_series(landed, ingest_isolate_failures(landed, config), "malformed").select(
+    malformed = ingest_isolate_failures(landed, config).where(F.col("status") == "malformed")
+    # Each task holds its share of these series and reads the rows past them, unsorted.
+    series = malformed.select("indicator_id", "fred_series_id").hint("shuffle_hash")
+    return landed.join(series, F.col("series_id") == F.col("fred_series_id")).select(
         "indicator_id",
         "series_id",
         "observation_date",
@@ -274,7 +268,9 @@ def tag_rows(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Lookback rows of ``ok`` series shaped as raw observations."""
-    return _of_series(ingest_lookback(parsed, as_of, rules), judged, "ok").select(
+    ok = judged.where(F.col("status") == "ok").select("indicator_id", "fred_series_id")
+    rows = ingest_lookback(parsed, as_of, rules)
+    return rows.join(ok, F.col("series_id") == F.col("fred_series_id")).select(
         "indicator_id",
         "observation_date",
         "value",
