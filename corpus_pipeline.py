@@ -38,23 +38,26 @@ def _numbered(docs: DataFrame, order: Column) -> DataFrame:
     return stored(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
-def _only(rows: DataFrame, keep: DataFrame) -> DataFrame:
-    """The numbered rows whose number is a doc_id in ``keep``, without the number."""
-    return rows.join(stored(keep.select(F.col("doc_id").alias("_row")), "kept"), "_row", "left_semi").drop("_row")
+def _without(rows: DataFrame, drop: DataFrame) -> DataFrame:
+    """The numbered rows whose number is no doc_id in ``drop``, without the number.
+
+    Far fewer rows go than stay, so their numbers can mostly be broadcast and no text is shuffled.
+    """
+    return rows.join(stored(drop.select(F.col("doc_id").alias("_row")), "dropped"), "_row", "left_anti").drop("_row")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one of each set of equal texts, whatever the doc_ids are."""
     rows = _numbered(docs, F.asc_nulls_first("doc_id"))
     found = exact.exact_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    return _only(rows, found.filter("kept")).select(*docs.columns)
+    return _without(rows, found.filter("not kept")).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each class that shares 80 % of its five-word shingles."""
     rows = _numbered(docs, F.asc_nulls_last("doc_id"))
     found = near.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
-    return _only(rows, found.filter("component_id = doc_id")).select(*docs.columns)
+    return _without(rows, found.filter("component_id <> doc_id")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate documents: an exact Jaccard join of word shingle sets.
 
-The join runs in four steps, each on less data than the one before:
+The join runs in five steps, each on less data than the one before:
 
 1. Documents with equal sets are one. A set with more shingles that no other
    set holds than a link allows is alone; one aggregation over a fixed share of
@@ -10,7 +10,9 @@ The join runs in four steps, each on less data than the one before:
 3. Groups that share a prefix shingle are linked through one leader per
    shingle, so a family of thousands of copies needs thousands of checks, not
    millions. The members are verified on their whole sets.
-4. Pairs of groups that are still apart are filtered and expanded, first to
+4. Groups that are still apart meet further leaders, drawn at random for each
+   shingle, which joins most of a family whose first leader was too far away.
+5. Pairs of groups that are apart even then are filtered and expanded, first to
    the members of one group that can link with the other group at all, then to
    pairs of members, and verified as well. No link is lost.
 
@@ -33,6 +35,7 @@ from regimekit.llm.words import hashed_words, mixed
 
 
 BITMAP = 8  # longs in the bitmap of a set
+TURNS = 2  # times that each shingle draws a leader among what is still apart
 ROWS = 500  # texts whose sets a worker holds at once
 
 
@@ -116,13 +119,63 @@ def _may_link(percent: int, a: str, b: str) -> Column:
     return (100 - percent) * F.expr(f"{a}.n_shingles + {b}.n_shingles") >= (100 + percent) * differ
 
 
+def _bounds() -> list[Column]:
+    """What ``_may_link`` knows of several sets together."""
+    return [
+        F.min("own").alias("own"),
+        F.array(*[F.bit_and(F.col("bits")[i]) for i in range(BITMAP)]).alias("every"),
+        F.array(*[F.bit_or(F.col("bits")[i]) for i in range(BITMAP)]).alias("some"),
+    ]
+
+
+def _apart(keyed: DataFrame, parts: DataFrame) -> DataFrame:
+    """``key, part, main``: the rows of ``keyed`` whose key occurs in several components; ``main`` is one of them.
+
+    It is that of a part drawn by hash, so most likely the largest.
+    """
+    rows = keyed.join(parts.select("part", "component"), "part")
+    several = rows.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min_by("component", F.xxhash64("key", "part")).alias("main"),
+    ).filter("low <> high")
+    return rows.join(several, "key").select("key", "part", "main")
+
+
+def _tries(rows: DataFrame, turn: int, percent: int) -> DataFrame:
+    """``a, b, from, to``: documents that may link two components, at most one pair for each row.
+
+    Each key draws another leader each turn, so a part meets as many leaders as it has keys.
+    """
+    leaders = rows.groupBy("key").agg(
+        F.min_by(
+            F.struct("doc_id", "component", "n_shingles", "own", "every", "some"), F.xxhash64(F.lit(turn), "key", "part")
+        ).alias("lead")
+    ).select("key", "lead.*")
+    return (
+        rows.alias("x").join(leaders.alias("y"), "key")
+        .filter(F.expr("x.component <> y.component") & _may_link(percent, "x", "y"))
+        .select(
+            F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
+            F.col("x.component").alias("from"), F.col("y.component").alias("to"),
+        )
+        .distinct()
+    )
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough."""
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
+    """Those of the pairs (a, b) whose whole sets are similar enough.
+
+    Only sets that are in a pair cross the network.
+    """
+    pairs = stored(pairs.distinct(), "pairs")
+    first, second = (
+        sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(name))
+        .join(pairs.select(side).distinct(), side, "left_semi")
+        for side, name in (("a", "first"), ("b", "second"))
+    )
     shared = F.size(F.array_intersect("first", "second"))
     return (
-        pairs.distinct().join(second, "b").join(first, "a")
+        pairs.join(second, "b").join(first, "a")
         .filter(100 * shared >= percent * (F.size("first") + F.size("second") - shared))
         .select("a", "b")
     )
@@ -166,9 +219,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
     groups = stored(
         members.groupBy("n_shingles", "prefix").agg(
-            F.min("doc_id").alias("group"), F.min("own").alias("own"),
-            F.array(*[F.bit_and(F.col("bits")[i]) for i in range(BITMAP)]).alias("every"),
-            F.array(*[F.bit_or(F.col("bits")[i]) for i in range(BITMAP)]).alias("some"),
+            F.min("doc_id").alias("group"), *_bounds()
         ),
         "groups",
     )
@@ -190,41 +241,59 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     near = stored(_linked(stars.union(inside), sets, percent), "links")
     labels = components(near)
 
-    # What is still apart: groups whose members are not all in one component
-    # with the groups that they share a prefix shingle with.
     placed = stored(
         grouped.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id")),
+        .withColumn("origin", F.coalesce("component", "doc_id")).drop("component"),
         "placed",
     )
-    extent = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    spread = keys.join(extent, "group")
-    main = leaders.select("key", F.col("group")).join(extent, "group").select("key", F.col("low").alias("main"))
-    rest = spread.join(main, "key").filter("low <> main or high <> main")
-    pairs = (
-        rest.alias("x").join(spread.alias("y"), "key")
-        .filter(F.expr("x.low <> y.low or x.high <> y.high or x.low <> x.high") & _may_link(percent, "x", "y"))
-        .select(F.least("x.group", "y.group").alias("one"), F.greatest("x.group", "y.group").alias("two"))
-        .union(extent.filter("low <> high").select(F.col("group").alias("one"), F.col("group").alias("two")))
-        .distinct()
+    # A part holds the members of a group that one component has.
+    parts = stored(
+        placed.groupBy("group", "n_shingles", "origin").agg(F.min("doc_id").alias("doc_id"), *_bounds())
+        .withColumns({"part": F.monotonically_increasing_id(), "component": F.col("origin")}),
+        "parts",
     )
-    bitmap = F.col("bits")
-    member = placed.select(
-        F.struct("doc_id", "n_shingles", "own", bitmap.alias("every"), bitmap.alias("some"), "component").alias("m"),
-        "group",
+    apart = stored(_apart(
+        parts.join(groups.select("group", "n_shingles", "prefix"), ["group", "n_shingles"])
+        .select("part", F.explode("prefix").alias("key")), parts
+    ), "apart")
+    links = near
+    for turn in range(TURNS):
+        tries = stored(_tries(apart.join(parts, "part"), turn, percent), "tries")
+        found = stored(_linked(tries.select("a", "b"), sets, percent), "links")
+        links = links.union(found)
+        merged = components(found.join(tries, ["a", "b"]).select(F.col("from").alias("a"), F.col("to").alias("b")))
+        parts = stored(
+            parts.join(merged.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+            .withColumn("component", F.coalesce("whole", "component")).drop("whole"),
+            "parts",
+        )
+        apart = stored(_apart(apart.select("part", "key"), parts), "apart")
+
+    # Every pair of parts that is still apart. One of the two is outside the main component of their key.
+    rows = apart.join(parts, "part")
+    pairs = stored(
+        rows.filter("component <> main").alias("x").join(rows.alias("y"), "key")
+        .filter(
+            F.expr("x.component <> y.component and (y.component = y.main or x.part < y.part)")
+            & _may_link(percent, "x", "y")
+        )
+        .select(F.col("x.part").alias("one"), F.col("y.part").alias("two")).distinct(),
+        "pairs",
     )
-    bounds = groups.join(extent, "group").select(
-        F.col("group").alias("two"), F.struct("n_shingles", "own", "every", "some", "low", "high").alias("g")
+    bitmap = F.col("bits")
+    member = placed.join(parts.select("group", "n_shingles", "origin", "part"), ["group", "n_shingles", "origin"]).select(
+        F.struct("doc_id", "n_shingles", "own", bitmap.alias("every"), bitmap.alias("some")).alias("m"), "part"
     )
+    bounds = parts.select(F.col("part").alias("two"), F.struct("n_shingles", "own", "every", "some").alias("g"))
     expanded = (
         pairs.join(bounds, "two")
-        .join(member.select(F.col("group").alias("one"), F.col("m").alias("x")), "one")
-        .filter(F.expr("x.component <> g.low or x.component <> g.high") & _may_link(percent, "x", "g"))
-        .join(member.select(F.col("group").alias("two"), F.col("m").alias("y")), "two")
-        .filter(F.expr("x.component <> y.component") & _may_link(percent, "x", "y"))
+        .join(member.select(F.col("part").alias("one"), F.col("m").alias("x")), "one")
+        .filter(_may_link(percent, "x", "g"))
+        .join(member.select(F.col("part").alias("two"), F.col("m").alias("y")), "two")
+        .filter(_may_link(percent, "x", "y"))
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
     )
-    links = near.union(stored(_linked(expanded, sets, percent), "links"))
+    links = links.union(stored(_linked(expanded, sets, percent), "links"))
     copies = profile.filter("n_shingles > 0").join(
         same.select("signature", F.col("doc_id").alias("a")), "signature"
     ).filter("doc_id <> a").select("a", F.col("doc_id").alias("b"))

@@ -94,6 +94,24 @@ def test_near_duplicates_lose_no_link(spark, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _brute_components(texts, width, percent)
 
 
+def test_a_family_far_from_its_first_leader_needs_few_links(spark, monkeypatch):
+    core = [f"c{i}" for i in range(95)]
+    far = core + [f"f{i}" for i in range(40)]  # has no word of its own, so it leads every core word first
+    copies = [core + [f"own{n}x{i}" for i in range(5)] for n in range(200)]
+    links, stored = [], near.stored
+
+    def counted(df, purpose):
+        kept = stored(df, purpose)
+        links.append(kept.count() if purpose == "links" else 0)
+        return kept
+
+    monkeypatch.setattr(near, "stored", counted)
+    texts = [" ".join(words) for words in [far, far + ["more"], *copies]]
+    got = near.near_duplicates(_documents(spark, texts), 1, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 0} | {i: 2 for i in range(2, 202)}
+    assert sum(links) < 25 * len(copies)
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(10, 40)] + [(3, 3), (5, 4)], "a long, b long")
     assert dict(components(edges).collect()) == {**{i: 10 for i in range(10, 41)}, 3: 3, 4: 4, 5: 4}
