@@ -259,7 +259,9 @@ def identify_languages(documents: DataFrame, learn: Column) -> DataFrame:
         give_back_memory()
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
+    # Else a filter on the prediction would have every text read twice, by twice as many workers.
+    once = predict.asNondeterministic()
     return (
-        documents.drop("lang_pred", "score").withColumn("_found", predict("text"))
+        documents.drop("lang_pred", "score").withColumn("_found", once("text"))
         .select("*", "_found.lang_pred", "_found.score").drop("_found")
     )

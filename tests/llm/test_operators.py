@@ -190,6 +190,15 @@ def test_pipeline_fills_unknown_languages(spark):
     assert got == {**{i: "en" if i % 2 else "de" for i in range(40)}, 40: "en", 41: "de"}
 
 
+def test_a_filter_on_languages_reads_no_text_twice(spark, capsys):
+    docs = _documents(spark, ["one text", "1 2 3", "another text"]).withColumn("lang", F.lit("en"))
+    found = corpus_pipeline.known_language(spark, docs, "")
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(r.text for r in found.collect()) == ["another text", "one text"]
+
+
 def test_quality_of_unseen_texts(spark):
     rng = np.random.default_rng(2)
     words = [f"w{i}" for i in range(300)]
